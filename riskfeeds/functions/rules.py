@@ -1,7 +1,8 @@
 """Classification rules. The first matching rule wins, and NULL takes the last branch.
 
-Substring patterns are SQL LIKE patterns, so they are case-sensitive and '_' matches
-any one character.
+Each rule is data, rendered as a SQL CASE expression, so that the same rule serves
+DataFrame code (through ``F.expr``) and the SQL text of the staging views. Substring
+patterns are SQL LIKE patterns: case-sensitive, and '_' matches any one character.
 """
 
 from pyspark.sql import Column
@@ -9,77 +10,53 @@ from pyspark.sql import functions as F
 
 from riskfeeds import catalogues
 
-
-def _first_match(rules, otherwise):
-    expr = None
-    for condition, label in rules:
-        expr = F.when(condition, label) if expr is None else expr.when(condition, label)
-    return expr.otherwise(otherwise)
-
-
-def event_type(root_code: Column, labels: dict[str, str] = catalogues.EVENT_ROOT_TYPES) -> Column:
+# (operator, operand or operands, label) in order, then the label for everything else.
+SEVERITY_LEVEL = ([("<=", -8, "EXTREME"), ("<=", -5, "HIGH"), ("<=", -2, "MODERATE")], "LOW")
+PRICE_CATEGORY = (
+    [("LIKE", ("%crude%", "%oil%"), "OIL"), ("LIKE", ("%gas%",), "GAS"), ("LIKE", ("%usd_to%",), "CURRENCY")],
+    "OTHER",
+)
+PRICE_TYPE = ([("=", catalogues.SOURCE_FX, "CURRENCY")], "COMMODITY")
+ALERT_SEVERITY_SCORE = ([("=", "RED", 3), ("=", "ORANGE", 2), ("=", "GREEN", 1)], 0)
+# NULL rain falls through to HEAVY and negative rain is LIGHT, as the rule reads.
+PRECIPITATION_LEVEL = ([("=", 0, "DRY"), ("<", 5, "LIGHT"), ("<", 20, "MODERATE")], "HEAVY")
+WIND_SEVERITY = ([(">", 90, "EXTREME"), (">", 60, "HIGH"), (">", 30, "MODERATE")], "LOW")
+METRIC_CATEGORY = (
+    [
+        ("LIKE", ("%stocks%",), "INVENTORY"),
+        ("LIKE", ("%production%",), "PRODUCTION"),
+        ("LIKE", ("%utilization%",), "UTILIZATION"),
+        ("LIKE", ("%imports%",), "IMPORTS"),
+    ],
+    "OTHER",
+)
+TRADE_VULNERABILITY = ([(">", 100, "EXTREME"), (">", 60, "HIGH"), (">", 30, "MODERATE")], "LOW")
+EVENT_TYPE = ([("=", code, label) for code, label in catalogues.EVENT_ROOT_TYPES.items()], catalogues.OTHER_EVENT_TYPE)
+
+
+def sql_literal(value) -> str:
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return repr(value)
+
+
+def case_sql(column: str, rule) -> str:
+    branches, otherwise = rule
+    parts = []
+    for op, operand, label in branches:
+        operands = operand if isinstance(operand, tuple) else (operand,)
+        test = " OR ".join(f"{column} {op} {sql_literal(o)}" for o in operands)
+        parts.append(f"WHEN {test} THEN {sql_literal(label)}")
+    return f"CASE {' '.join(parts)} ELSE {sql_literal(otherwise)} END"
+
+
+def case_column(column: str, rule) -> Column:
+    return F.expr(case_sql(column, rule))
+
+
+def event_type(root_code: Column) -> Column:
     """Disruption type from the exact root code text."""
-    return _first_match(
-        [(root_code == code, label) for code, label in labels.items()],
-        catalogues.OTHER_EVENT_TYPE,
-    )
-
-
-def severity_level(goldstein: Column) -> Column:
-    return _first_match(
-        [(goldstein <= -8, "EXTREME"), (goldstein <= -5, "HIGH"), (goldstein <= -2, "MODERATE")],
-        "LOW",
-    )
-
-
-def price_category(series_name: Column) -> Column:
-    return _first_match(
-        [
-            (series_name.like("%crude%") | series_name.like("%oil%"), "OIL"),
-            (series_name.like("%gas%"), "GAS"),
-            (series_name.like("%usd_to%"), "CURRENCY"),
-        ],
-        "OTHER",
-    )
-
-
-def price_type(source: Column) -> Column:
-    return _first_match([(source == catalogues.SOURCE_FX, "CURRENCY")], "COMMODITY")
-
-
-def alert_severity_score(alert_level: Column) -> Column:
-    """Score of an already trimmed and upper-cased alert level."""
-    return _first_match(
-        [(alert_level == "RED", 3), (alert_level == "ORANGE", 2), (alert_level == "GREEN", 1)], 0
-    ).cast("long")
-
-
-def precipitation_level(rain_mm: Column) -> Column:
-    """NULL rain falls through to HEAVY and negative rain is LIGHT, as the rule reads."""
-    return _first_match(
-        [(rain_mm == 0, "DRY"), (rain_mm < 5, "LIGHT"), (rain_mm < 20, "MODERATE")], "HEAVY"
-    )
-
-
-def wind_severity(wind_kmh: Column) -> Column:
-    return _first_match(
-        [(wind_kmh > 90, "EXTREME"), (wind_kmh > 60, "HIGH"), (wind_kmh > 30, "MODERATE")], "LOW"
-    )
-
-
-def metric_category(series_name: Column) -> Column:
-    return _first_match(
-        [
-            (series_name.like("%stocks%"), "INVENTORY"),
-            (series_name.like("%production%"), "PRODUCTION"),
-            (series_name.like("%utilization%"), "UTILIZATION"),
-            (series_name.like("%imports%"), "IMPORTS"),
-        ],
-        "OTHER",
-    )
-
-
-def trade_vulnerability(trade_pct: Column) -> Column:
-    return _first_match(
-        [(trade_pct > 100, "EXTREME"), (trade_pct > 60, "HIGH"), (trade_pct > 30, "MODERATE")], "LOW"
-    )
+    expr = None
+    for _, code, label in EVENT_TYPE[0]:
+        expr = F.when(root_code == code, label) if expr is None else expr.when(root_code == code, label)
+    return expr.otherwise(EVENT_TYPE[1])

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 # A word run: letters, digits and apostrophes.
 _WORD = r"\p{L}\p{N}'"
-# Marker put before a word that follows punctuation, so that initcap sees a word start.
-_MARK = "\u0000 "
+# Marker put before a word that follows punctuation, so that initcap sees a word start
+# (a private-use character and a space).
+_MARK = "\ue000 "
 
 
 def strip_unicode(col: Column) -> Column:
@@ -41,3 +42,20 @@ def url_host(col: Column) -> Column:
     """Lower-cased text between '://' and the next '/', or the end."""
     start = F.instr(col, "://")
     return F.when(start > 0, F.lower(F.substring_index(F.substr(col, start + 3), "/", 1)))
+
+
+# The same helpers as SQL text over a column name, for SQL views.
+
+
+def strip_unicode_sql(column: str) -> str:
+    return f"regexp_replace({column}, '(?U)^\\\\s+|\\\\s+$', '')"
+
+
+def upper_strip_sql(column: str) -> str:
+    return f"upper({strip_unicode_sql(column)})"
+
+
+def title_case_sql(column: str) -> str:
+    word = "\\\\p{L}\\\\p{N}\\'"
+    marked = f"regexp_replace({column}, '([^{word}])(?=[{word}])', '$1\\ue000 ')"
+    return f"regexp_replace(initcap({marked}), '\\ue000 ', '')"

@@ -92,33 +92,3 @@ def conflict_events(events: DataFrame) -> DataFrame:
 def label_events(df: DataFrame, root_column: str = "event_root_code") -> DataFrame:
     """Adds ``event_type`` from the exact root code text."""
     return df.withColumn("event_type", rules.event_type(F.col(root_column)))
-
-
-def stage_conflicts(raw: DataFrame) -> DataFrame:
-    """Cleaned conflict events: rows with a date and a type; codes upper-cased after
-    trimming; actor names title-cased; severity graded from the impact score."""
-    return raw.filter(F.col("event_date").isNotNull() & F.col("event_type").isNotNull()).select(
-        F.col("global_event_id").cast("string").alias("event_id"),
-        "event_date",
-        "event_code",
-        "event_root_code",
-        "event_type",
-        text.upper_strip(F.col("actor1_country")).alias("actor1_country"),
-        text.title_case(F.col("actor1_name")).alias("actor1_name"),
-        text.upper_strip(F.col("actor2_country")).alias("actor2_country"),
-        text.title_case(F.col("actor2_name")).alias("actor2_name"),
-        "goldstein_scale",
-        F.abs("goldstein_scale").alias("severity_abs"),
-        rules.severity_level(F.col("goldstein_scale")).alias("severity_level"),
-        "num_mentions",
-        "num_sources",
-        "num_articles",
-        "avg_tone",
-        F.col("action_lat").alias("latitude"),
-        F.col("action_lon").alias("longitude"),
-        text.upper_strip(F.col("action_country")).alias("country_code"),
-        F.col("action_location_name").alias("location_name"),
-        "source_url",
-        "ingested_at",
-        "pipeline_date",
-    )

@@ -132,16 +132,3 @@ def country_profiles(watchlist: DataFrame, days: DataFrame, records: DataFrame,
         F.coalesce("borders", F.lit("")).alias("borders"),
         "latitude", "longitude", *INDICATOR_COLUMNS, "pipeline_date",
     )
-
-
-def stage_countries(raw: DataFrame) -> DataFrame:
-    return raw.filter(F.col("country_code").isNotNull()).select(
-        *METADATA_COLUMNS,
-        "gdp_usd",
-        F.round(F.col("gdp_usd") / 1e9, 2).alias("gdp_billions_usd"),
-        "trade_pct_of_gdp",
-        "imports_pct_of_gdp",
-        rules.trade_vulnerability(F.col("trade_pct_of_gdp")).alias("trade_vulnerability"),
-        "ingested_at",
-        "pipeline_date",
-    )

@@ -86,15 +86,3 @@ def union_disasters(alerts: DataFrame, quakes: DataFrame) -> DataFrame:
 
 def disaster_rows(payloads: DataFrame) -> DataFrame:
     return union_disasters(disaster_alerts(payloads), significant_quakes(earthquakes(payloads)))
-
-
-def stage_disasters(raw: DataFrame) -> DataFrame:
-    level = text.upper_strip(F.col("alert_level"))
-    return raw.filter(F.col("event_id").isNotNull()).select(
-        "event_id",
-        text.upper_strip(F.col("event_type")).alias("event_type"),
-        level.alias("alert_level"),
-        rules.alert_severity_score(level).alias("alert_severity_score"),
-        "severity_value", "event_name", "description", "pub_date", "latitude", "longitude",
-        "country", "source", "ingested_at", "pipeline_date",
-    )

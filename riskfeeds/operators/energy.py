@@ -92,12 +92,3 @@ def attach_energy_series(df: DataFrame, catalogue: DataFrame, feed: str = catalo
 def energy_rows(payloads: DataFrame, catalogue: DataFrame) -> DataFrame:
     merged = with_fallback(payloads, energy_current(payloads), energy_legacy(payloads))
     return attach_energy_series(latest_observation(merged), catalogue)
-
-
-def stage_energy(raw: DataFrame) -> DataFrame:
-    return raw.filter(F.col("value").isNotNull()).select(
-        "series_id", "series_name", "frequency", "period",
-        F.col("value").alias("metric_value"),
-        rules.metric_category(F.col("series_name")).alias("metric_category"),
-        "ingested_at", "pipeline_date",
-    )

@@ -75,17 +75,3 @@ def price_rows(payloads: DataFrame, catalogue: DataFrame) -> DataFrame:
     commodities = attach_series(on_run_day(commodity_observations(payloads), "price_date"), catalogue)
     currencies = keep_tracked_currencies(fx_rates(payloads), catalogue)
     return union_prices(commodities, currencies)
-
-
-def stage_prices(raw: DataFrame) -> DataFrame:
-    return raw.filter(F.col("price_value").isNotNull() & F.col("price_date").isNotNull()).select(
-        "price_date",
-        "series_id",
-        "series_name",
-        "price_value",
-        F.col("source").alias("data_source"),
-        rules.price_category(F.col("series_name")).alias("price_category"),
-        rules.price_type(F.col("source")).alias("price_type"),
-        "ingested_at",
-        "pipeline_date",
-    )

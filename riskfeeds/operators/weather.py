@@ -48,16 +48,3 @@ def attach_regions(df: DataFrame, regions: DataFrame) -> DataFrame:
 def weather_rows(payloads: DataFrame, regions: DataFrame) -> DataFrame:
     obs = weather_observations(payloads)
     return attach_regions(obs.filter(F.col("observation_date") == F.col("pipeline_date")), regions)
-
-
-def stage_weather(raw: DataFrame) -> DataFrame:
-    return raw.filter(F.col("observation_date").isNotNull()).select(
-        "region_id", "region_name", "commodities_affected", "latitude", "longitude",
-        "observation_date", "temp_max_c", "temp_min_c", "temp_mean_c",
-        (F.col("temp_max_c") - F.col("temp_min_c")).alias("temp_range_c"),
-        "precipitation_mm",
-        rules.precipitation_level(F.col("precipitation_mm")).alias("precipitation_level"),
-        "wind_max_kmh",
-        rules.wind_severity(F.col("wind_max_kmh")).alias("wind_severity"),
-        "ingested_at", "pipeline_date",
-    )

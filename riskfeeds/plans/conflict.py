@@ -8,9 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskfeeds import schemas, workspace
+from riskfeeds import catalogues, schemas, workspace
 from riskfeeds.operators import audit
 from riskfeeds.operators import conflict as ops
+from riskfeeds.operators import staging
 from riskfeeds.plans import sinks
 from riskfeeds.sources import tables
 
@@ -20,13 +21,14 @@ RAW_NAME = "raw_gdelt_events"
 FIXED_INGESTED_AT = "2025-01-01 00:00:00"
 
 
-def conflict_batch(events: DataFrame, hotspots: DataFrame, ingested_at=None, days=None) -> DataFrame:
+def conflict_batch(events: DataFrame, hotspots: DataFrame, ingested_at=None, days=None,
+                   root_codes=tuple(catalogues.EVENT_ROOT_TYPES)) -> DataFrame:
     """Rows of the raw conflict table for the given run days (all parseable event days
     when ``days`` is None): hotspot disruptions, projected and labelled, stamped with
     ``pipeline_date`` = event day, conformed to the raw schema."""
     start = min(days) if days else None
     end = max(days) if days else None
-    selected = ops.select_disruptions(events, hotspots, start, end)
+    selected = ops.select_disruptions(events, hotspots, start, end, root_codes)
     rows = ops.label_events(ops.conflict_events(selected)).filter(F.col("event_date").isNotNull())
     if days:
         rows = rows.filter(F.col("event_date").isin(*sorted(set(days))))
@@ -97,7 +99,7 @@ def conflict_raw_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def staged_conflicts(spark: SparkSession, root: str) -> DataFrame:
-    return ops.stage_conflicts(conflict_raw_rows(spark, root))
+    return staging.stage_conflicts(conflict_raw_rows(spark, root))
 
 
 def stage_conflict_events(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from riskfeeds import schemas, workspace
 from riskfeeds.operators import audit, countries, disasters, energy, prices, weather
-from riskfeeds.operators.conflict import stage_conflicts
+from riskfeeds.operators import staging
 from riskfeeds.plans import conflict, sinks
 from riskfeeds.plans.feeds import country_profile_rows, latest_metadata_day
 from riskfeeds.sources import payloads as landed
@@ -216,16 +216,6 @@ def build_warehouse(spark: SparkSession, root: str, warehouse: str | None = None
 
 # Staging views -------------------------------------------------------------------------
 
-STAGING = {
-    "stg_conflict_events": ("raw_gdelt_events", stage_conflicts),
-    "stg_commodity_prices": ("raw_commodity_prices", prices.stage_prices),
-    "stg_disaster_events": ("raw_disaster_events", disasters.stage_disasters),
-    "stg_weather_data": ("raw_weather_data", weather.stage_weather),
-    "stg_energy_data": ("raw_energy_data", energy.stage_energy),
-    "stg_country_reference": ("raw_country_reference", countries.stage_countries),
-}
-
-
 def read_raw_or_empty(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     """A raw table, or an empty one of its schema when no load has written it yet."""
     try:
@@ -237,9 +227,13 @@ def read_raw_or_empty(spark: SparkSession, warehouse: str, name: str) -> DataFra
 
 
 def publish_views(spark: SparkSession, warehouse: str) -> list:
-    """Registers the six staging views over the raw tables. A view is a plan over the
-    table's folder, so rows appended later appear without republishing. Returns the
-    view names."""
-    for view, (raw_name, stage) in STAGING.items():
-        stage(read_raw_or_empty(spark, warehouse, raw_name)).createOrReplaceTempView(view)
-    return list(STAGING)
+    """Registers each raw table and the six staging views as SQL views over the table
+    folders. SQL views are resolved at query time, so rows appended later appear
+    without republishing. Returns the staging view names."""
+    for name, schema in schemas.RAW_TABLES.items():
+        cols = ", ".join(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema.fields)
+        folder = path(warehouse, name).replace("`", "``")
+        spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS SELECT {cols} FROM parquet.`{folder}`")
+    for view, stage in staging.STAGES.items():
+        spark.sql(f"CREATE OR REPLACE TEMP VIEW {view} AS {stage.sql(stage.raw_table)}")
+    return list(staging.STAGES)
