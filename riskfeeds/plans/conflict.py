@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from riskfeeds import catalogues, schemas, workspace
 from riskfeeds.operators import audit
+from riskfeeds.functions import dates
 from riskfeeds.operators import conflict as ops
 from riskfeeds.operators import staging
 from riskfeeds.plans import sinks
@@ -116,3 +117,63 @@ WHERE try_strptime(CAST(e.SQLDATE AS VARCHAR), '%Y%m%d') IS NOT NULL
     OR e.Actor2CountryCode IN (SELECT country_code FROM country_watchlist WHERE is_hotspot)
     OR e.ActionGeo_CountryCode IN (SELECT country_code FROM country_watchlist WHERE is_hotspot))
 """
+
+
+# Backfill with restart -------------------------------------------------------------------
+
+PROGRESS_FOLDER = "_completed_days"
+
+
+def completed_days(spark: SparkSession, target: str) -> set:
+    """Run days a backfill has finished, from the progress log kept beside the table.
+    Folders starting with '_' are not read as table data."""
+    log = os.path.join(target, PROGRESS_FOLDER)
+    try:
+        rows = spark.read.schema("day DATE").parquet(log).collect()
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        return set()
+    return {r[0] for r in rows}
+
+
+def _record_days(spark: SparkSession, target: str, days) -> None:
+    log = os.path.join(target, PROGRESS_FOLDER)
+    spark.createDataFrame([(d,) for d in days], "day DATE").coalesce(1).write.mode("append").parquet(log)
+
+
+def backfill_conflict(events: DataFrame, hotspots: DataFrame, target: str, days, ingested_at=None,
+                      chunk_days: int = 64, max_chunks: int | None = None) -> list:
+    """Replaces the given run days in chunks of consecutive days, recording each finished
+    chunk in a progress log. A rerun skips recorded days, so a stopped backfill resumes
+    where it ended; a chunk interrupted before it was recorded is simply replaced
+    again, which gives the same rows. ``max_chunks`` bounds the work of one run.
+    Returns the days written by this run."""
+    spark = events.sparkSession
+    todo = sorted(set(days) - completed_days(spark, target))
+    chunks = [todo[i:i + chunk_days] for i in range(0, len(todo), chunk_days)]
+    written = []
+    for n, chunk in enumerate(chunks):
+        if max_chunks is not None and n >= max_chunks:
+            break
+        sinks.replace_days(conflict_batch(events, hotspots, ingested_at, chunk), target, chunk)
+        _record_days(spark, target, chunk)
+        written.extend(chunk)
+    return written
+
+
+def event_days(events: DataFrame) -> list:
+    """Every calendar day that some parseable SQLDATE names (a short list, one per day)."""
+    days = events.select(dates.yyyymmdd_to_date(F.col("SQLDATE")).alias("d")).filter("d IS NOT NULL").distinct()
+    return sorted(r[0] for r in days.collect())
+
+
+def restart_conflict_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """A backfill over every event day that stops after two chunks and is started again
+    over all days; the table ends as after one uninterrupted load."""
+    events, hotspots = _sources(spark, root)
+    target = workspace.new_folder(spark, RAW_NAME)
+    days = event_days(events)
+    backfill_conflict(events, hotspots, target, days, FIXED_INGESTED_AT, max_chunks=2)
+    backfill_conflict(events, hotspots, target, days, FIXED_INGESTED_AT)
+    return spark.read.schema(schemas.RAW_GDELT_EVENTS).parquet(target)
