@@ -107,17 +107,6 @@ def stage_conflict_events(spark: SparkSession, root: str) -> DataFrame:
     return staged_conflicts(spark, root)
 
 
-SELECT_DISRUPTIONS_SQL = """
-SELECT e.*
-FROM gdelt_events e
-WHERE try_strptime(CAST(e.SQLDATE AS VARCHAR), '%Y%m%d') IS NOT NULL
-  AND length(CAST(e.SQLDATE AS VARCHAR)) = 8
-  AND e.EventRootCode IN ('14', '17', '18', '19', '20')
-  AND (e.Actor1CountryCode IN (SELECT country_code FROM country_watchlist WHERE is_hotspot)
-    OR e.Actor2CountryCode IN (SELECT country_code FROM country_watchlist WHERE is_hotspot)
-    OR e.ActionGeo_CountryCode IN (SELECT country_code FROM country_watchlist WHERE is_hotspot))
-"""
-
 
 # Backfill with restart -------------------------------------------------------------------
 
