@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what some named queries return, one file per
 query. The test suite runs each file over the same source tables and compares."""
 
+import re
 from importlib import resources
 
 
@@ -9,4 +10,11 @@ def available() -> list[str]:
 
 
 def read(name: str) -> str:
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    """The SQL text, with each ``{{other}}`` replaced by the query in other.sql as a
+    parenthesised subquery."""
+    text = resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"\{\{(\w+)\}\}", lambda m: "(\n" + _strip_comments(read(m.group(1))) + "\n)", text)
+
+
+def _strip_comments(text: str) -> str:
+    return "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--"))
