@@ -2,8 +2,8 @@
 distance to the nearest hotspot.
 
 Both are iterative joins over an edge table, one step per round, with each round's
-result checkpointed into the session's checkpoint folder, so rounds do not recompute
-their predecessors and a lost executor costs one round. Each round costs one small action to test
+result written as a table in the session's checkpoint folder, so rounds do not
+recompute their predecessors and a lost executor costs one round. Each round costs one small action to test
 for convergence; the number of rounds is bounded by the graph's diameter.
 """
 
@@ -31,28 +31,42 @@ def border_edges(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    """Materialises a round's result in the checkpoint folder, so the next round's test
-    and join read it instead of recomputing every earlier round."""
-    workspace.checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Writes a result as a Parquet table in the checkpoint folder and reads it back, so
+    later rounds read it instead of recomputing the graph's inputs and every earlier
+    round. A written table also starts a fresh plan: ``checkpoint()`` keeps the plan's
+    constraints, which grow with every round of these self-referencing updates."""
+    folder = workspace.new_folder(df.sparkSession, "graph_round")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """(node, component_id, component_size): component_id is the smallest node of the
-    component in binary text order. Minimum-label propagation: each round every node
-    takes the smallest label among itself and its neighbours, until nothing changes."""
+    component in binary text order.
+
+    Each round hooks every node to the smallest label among itself and its neighbours,
+    then jumps: a node takes the label of the node its label names. Labels are always
+    nodes of the same component and never grow; at the fixed point every edge joins
+    equal labels and the component's smallest node labels itself, so all nodes carry
+    it. Jumping halves label chains, so a long border chain needs about log2(length)
+    rounds instead of one round per hop.
+    """
+    nodes, edges = _cut(nodes), _cut(edges)
     labels = nodes.select("node", F.col("node").alias("label"))
-    for round_no in range(1, max_rounds + 1):
+    for _ in range(max_rounds):
         offered = edges.join(labels, edges["src"] == labels["node"]).select(
             F.col("dst").alias("node"), F.col("label").alias("offer")
         )
-        merged = (
-            labels.join(offered.groupBy("node").agg(F.min("offer").alias("offer")), "node", "left")
-            .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"), F.col("label").alias("old"))
+        hooked = labels.join(offered.groupBy("node").agg(F.min("offer").alias("offer")), "node", "left").select(
+            "node", F.least("label", F.coalesce("offer", "label")).alias("hook"), F.col("label").alias("old")
+        )
+        pointer = hooked.select(F.col("node").alias("hook"), F.col("hook").alias("jump"))
+        jumped = hooked.join(pointer, "hook", "left").select(
+            "node", F.least("hook", F.coalesce("jump", "hook")).alias("label"), "old"
         )
-        merged = _cut(merged)
-        changed = not merged.filter(F.col("label") != F.col("old")).isEmpty()
-        labels = merged.select("node", "label")
+        jumped = _cut(jumped)
+        changed = not jumped.filter(F.col("label") != F.col("old")).isEmpty()
+        labels = jumped.select("node", "label")
         if not changed:
             break
     else:
@@ -71,6 +85,7 @@ def hops_to_hotspots(nodes: DataFrame, edges: DataFrame, hotspots: DataFrame, ma
     k, each taking the smallest nearest-hotspot code among its neighbours at distance
     k - 1, which is the smallest hotspot at distance k.
     """
+    nodes, edges = _cut(nodes), _cut(edges)
     spots = hotspots.select(F.col("country_code").alias("node"))
     frontier = nodes.join(spots, "node", "left_semi").select(
         "node", F.lit(0).alias("hops"), F.col("node").alias("nearest")
@@ -87,9 +102,12 @@ def hops_to_hotspots(nodes: DataFrame, edges: DataFrame, hotspots: DataFrame, ma
             .agg(F.min("nearest").alias("nearest"))
             .select("node", F.lit(round_no).alias("hops"), "nearest")
         )
-        # The new frontier feeds the emptiness test, the visited set and the next round.
+        # The new frontier feeds the emptiness test, the visited set and the next round;
+        # the visited set is materialised every few rounds.
         reached = _cut(reached)
-        seen = _cut(seen.unionByName(reached))
+        seen = seen.unionByName(reached)
+        if round_no % 4 == 0:
+            seen = _cut(seen)
         frontier = reached
     else:
         raise RuntimeError("search did not finish")
