@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskfeeds import catalogues, schemas
-from riskfeeds.functions import numbers, rules
+from riskfeeds.functions import numbers
 from riskfeeds.sources import payloads as landed
 
 METADATA_FEED = "countries"
@@ -111,14 +111,27 @@ def profile_days(payloads: DataFrame) -> DataFrame:
     return payloads.filter(F.col("feed").isin(METADATA_FEED, INDICATOR_FEED)).select("pipeline_date").distinct()
 
 
+MAX_WATCHLIST = 100_000
+
+
+def watchlist_codes(watchlist: DataFrame) -> list:
+    """The tracked codes as a list. The watchlist is a fixed catalogue of country codes;
+    a list beyond MAX_WATCHLIST entries is refused rather than sent to every task."""
+    codes = [r[0] for r in watchlist.select("country_code").limit(MAX_WATCHLIST + 1).collect()]
+    if len(codes) > MAX_WATCHLIST:
+        raise ValueError(f"watchlist holds more than {MAX_WATCHLIST} codes")
+    return codes
+
+
 def country_profiles(watchlist: DataFrame, days: DataFrame, records: DataFrame, pivoted: DataFrame) -> DataFrame:
     """Exactly one row per watchlist code and run day, with placeholders where metadata
     are missing and NULL indicators where none were landed.
 
-    The grid is the product of two dimension-sized inputs: the watchlist (a fixed list
-    of codes) and the run days; every fact side joins it on its key.
+    Each run day expands into the watchlist's codes (a fixed catalogue, passed as a
+    literal array), and the metadata and indicator rows join that grid on their keys.
     """
-    grid = days.crossJoin(F.broadcast(watchlist.select("country_code")))
+    codes = F.array(*[F.lit(c) for c in watchlist_codes(watchlist)])
+    grid = days.select("pipeline_date", F.explode(codes).alias("country_code"))
     joined = grid.join(records, ["country_code", "pipeline_date"], "left").join(
         pivoted, ["country_code", "pipeline_date"], "left"
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskfeeds import catalogues, schemas
-from riskfeeds.functions import dates, numbers, rules, text
+from riskfeeds.functions import dates, numbers, text
 from riskfeeds.sources import payloads as landed
 
 RAW_COLUMNS = (

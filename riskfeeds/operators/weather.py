@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskfeeds import schemas
-from riskfeeds.functions import dates, numbers, rules
+from riskfeeds.functions import dates, numbers
 from riskfeeds.sources import payloads as landed
 
 # Body array -> observation column.

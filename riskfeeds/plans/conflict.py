@@ -1,7 +1,6 @@
 """Conflict jobs: the daily load that replaces run days, staging, backfill with restart,
 and the named queries over a folder of source tables."""
 
-import datetime
 import os
 from dataclasses import dataclass
 

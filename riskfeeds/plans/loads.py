@@ -6,13 +6,11 @@ rows, as appends do); callers that rerun days use the replace mode instead. The
 conflict table replaces its run days. The country snapshot is overwritten whole.
 """
 
-import datetime
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from riskfeeds import schemas, workspace
 from riskfeeds.operators import audit, countries, disasters, energy, prices, weather

@@ -12,7 +12,6 @@ from pyspark.sql import types as T
 from riskfeeds import schemas, workspace
 from riskfeeds.operators import staging
 from riskfeeds.plans import conflict, loads, sinks
-from riskfeeds.plans.feeds import country_profile_rows
 from riskfeeds.sources import tables
 
 FIXED = loads.FIXED_INGESTED_AT

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from riskfeeds import schemas, workspace
 from riskfeeds.operators import audit, disasters, staging
-from riskfeeds.sources import tables
 from riskfeeds.streaming import common
 
 NEW_ALERT_SCHEMA = schemas.struct(

@@ -2,8 +2,6 @@
 
 import datetime
 
-from pyspark.sql import functions as F
-
 from riskfeeds import schemas
 from riskfeeds.operators import audit
 from riskfeeds.plans import conflict, sinks
