@@ -104,7 +104,8 @@ def quarantine(payloads: DataFrame, warehouse: str, feeds) -> None:
     feed and run day. Each (feed, day) folder is replaced, so reruns do not repeat rejects."""
     rejected = landed.with_reason(payloads.filter(F.col("feed").isin(*feeds))).filter(F.col("reason").isNotNull())
     (
-        rejected.write.partitionBy("feed", "pipeline_date")
+        rejected.hint("rebalance", "feed", "pipeline_date")
+        .write.partitionBy("feed", "pipeline_date")
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .parquet(path(warehouse, REJECTED))

@@ -17,9 +17,12 @@ PARTITION = "pipeline_date"
 
 
 def _writer(df: DataFrame):
-    # No shuffle by day: one hot day would land in a single task. Each task writes the
-    # days it holds; the file size is bounded instead.
-    return df.write.partitionBy(PARTITION).option("maxRecordsPerFile", 5_000_000)
+    """Rows are rebalanced by day before writing, so each day is written by few tasks
+    into few files instead of one file per input task and day. Rebalancing is adaptive:
+    a day holding a large share of the rows is split over several tasks rather than
+    landing in one."""
+    balanced = df.hint("rebalance", PARTITION)
+    return balanced.write.partitionBy(PARTITION).option("maxRecordsPerFile", 5_000_000)
 
 
 def append(df: DataFrame, target: str) -> None:
