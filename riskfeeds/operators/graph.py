@@ -1,13 +1,16 @@
 """The land-border graph of the country metadata: connected components and hop
 distance to the nearest hotspot.
 
-Both are iterative joins over an edge table, one step per round, with each round's
-result written as a table in the session's checkpoint folder, so rounds do not
-recompute their predecessors and a lost executor costs one round. Each round costs one small action to test
-for convergence; the number of rounds is bounded by the graph's diameter.
+Both are iterative joins over an edge table. Each round is one job: its result is
+written as a table in the session's checkpoint folder (so rounds never recompute their
+predecessors, and a lost executor costs at most one round), and the rows that changed
+are counted while writing, which is the convergence test. The number of rounds is
+bounded by the graph's diameter.
 """
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from riskfeeds import workspace
@@ -30,14 +33,24 @@ def border_edges(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return nodes, edges
 
 
-def _cut(df: DataFrame) -> DataFrame:
+def _cut(df: DataFrame, progress=None):
     """Writes a result as a Parquet table in the checkpoint folder and reads it back, so
     later rounds read it instead of recomputing the graph's inputs and every earlier
     round. A written table also starts a fresh plan: ``checkpoint()`` keeps the plan's
-    constraints, which grow with every round of these self-referencing updates."""
+    constraints, which grow with every round of these self-referencing updates.
+
+    With ``progress`` (a boolean column), also returns how many rows satisfy it,
+    counted while writing, so a round needs no separate job to test convergence."""
     folder = workspace.new_folder(df.sparkSession, "graph_round")
+    observed = None
+    if progress is not None:
+        observed = Observation(f"graph_progress_{uuid.uuid4().hex}")
+        df = df.observe(observed, F.count_if(progress).alias("n"))
     df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    table = df.sparkSession.read.schema(df.schema).parquet(folder)
+    if observed is None:
+        return table
+    return table, observed.get["n"]
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
@@ -64,8 +77,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         jumped = hooked.join(pointer, "hook", "left").select(
             "node", F.least("hook", F.coalesce("jump", "hook")).alias("label"), "old"
         )
-        jumped = _cut(jumped)
-        changed = not jumped.filter(F.col("label") != F.col("old")).isEmpty()
+        jumped, changed = _cut(jumped, F.col("label") != F.col("old"))
         labels = jumped.select("node", "label")
         if not changed:
             break
@@ -90,9 +102,10 @@ def hops_to_hotspots(nodes: DataFrame, edges: DataFrame, hotspots: DataFrame, ma
     frontier = nodes.join(spots, "node", "left_semi").select(
         "node", F.lit(0).alias("hops"), F.col("node").alias("nearest")
     )
+    frontier, size = _cut(frontier, F.lit(True))
     seen = frontier
     for round_no in range(1, max_rounds + 1):
-        if frontier.isEmpty():
+        if size == 0:
             break
         reached = (
             frontier.join(edges, frontier["node"] == edges["src"])
@@ -104,7 +117,7 @@ def hops_to_hotspots(nodes: DataFrame, edges: DataFrame, hotspots: DataFrame, ma
         )
         # The new frontier feeds the emptiness test, the visited set and the next round;
         # the visited set is materialised every few rounds.
-        reached = _cut(reached)
+        reached, size = _cut(reached, F.lit(True))
         seen = seen.unionByName(reached)
         if round_no % 4 == 0:
             seen = _cut(seen)

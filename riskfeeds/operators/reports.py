@@ -242,3 +242,57 @@ def daily_disruption_summary(days: DataFrame, conflicts: DataFrame, disasters: D
         out = out.join(part, "day", "left")
     metrics = ("conflict_events", "extreme_conflicts", "red_alerts", "quakes", "heavy_rain_regions")
     return out.select("day", *[F.coalesce(m, F.lit(0)).cast("long").alias(m) for m in metrics])
+
+
+def alert_escalations(disasters: DataFrame) -> DataFrame:
+    """Feed days on which a GDACS alert's score rose above its previous feed day's, with
+    the level before and after. Each alert's days are reduced to the day's highest score
+    (and, among equal scores, the smallest level text) before comparing."""
+    alerts = disasters.filter((F.col("source") == "GDACS") & (F.col("event_id") != "UNKNOWN"))
+    daily = alerts.groupBy("event_id", "pipeline_date").agg(
+        F.min(F.struct((-F.col("alert_severity_score")).alias("neg"), "alert_level")).alias("m")
+    ).select("event_id", "pipeline_date", (-F.col("m.neg")).alias("score"), F.col("m.alert_level").alias("level"))
+    w = Window.partitionBy("event_id").orderBy("pipeline_date")
+    paired = daily.select(
+        "event_id", "pipeline_date", "score", "level",
+        F.lag("pipeline_date").over(w).alias("prev_date"),
+        F.lag("score").over(w).alias("prev_score"),
+        F.lag("level").over(w).alias("prev_level"),
+    )
+    return paired.filter(F.col("score") > F.col("prev_score")).select(
+        "event_id", "pipeline_date", "prev_date", "prev_level", F.col("level").alias("alert_level"),
+        F.col("prev_score").cast("long").alias("prev_score"), F.col("score").cast("long").alias("alert_severity_score"),
+    )
+
+
+def commodity_weather_exposure(weather: DataFrame) -> DataFrame:
+    """Per commodity named in the region catalogue and month: watched regions observed,
+    and region-days with high wind or heavy rain (at least 20 mm) in regions that list
+    the commodity."""
+    listed = weather.filter(F.col("commodities_affected").isNotNull()).withColumn(
+        "commodity", F.explode(F.array_distinct(F.split("commodities_affected", ",")))
+    ).withColumn("commodity", F.trim("commodity")).filter(F.col("commodity") != "")
+    extreme = F.col("wind_severity").isin(*HIGH_WIND) | (F.col("precipitation_mm") >= HEAVY_RAIN_MM)
+    days = listed.groupBy("commodity", "region_id", "observation_date").agg(F.max(extreme.cast("int")).alias("x"))
+    return days.groupBy("commodity", F.trunc("observation_date", "month").alias("month")).agg(
+        F.count_distinct("region_id").alias("regions"),
+        F.count(F.lit(1)).alias("region_days"),
+        F.coalesce(F.sum("x"), F.lit(0)).cast("long").alias("extreme_region_days"),
+    )
+
+
+def fx_volatility_30d(prices: DataFrame) -> DataFrame:
+    """Per currency series and day: the day-over-day log return from its previous
+    observation, and the population standard deviation and count of those returns over
+    the trailing 30 calendar days."""
+    fx = _one_per_series_day(prices.filter(F.col("price_category") == "CURRENCY"))
+    w = Window.partitionBy("series_id").orderBy("price_date")
+    ret = fx.withColumn("prev", F.lag("price_value").over(w)).withColumn(
+        "log_return", F.when((F.col("prev") > 0) & (F.col("price_value") > 0), F.log(F.col("price_value") / F.col("prev")))
+    )
+    month = Window.partitionBy("series_id").orderBy(F.unix_date("price_date")).rangeBetween(-29, 0)
+    return ret.select(
+        "series_id", "price_date", "price_value", "log_return",
+        F.count("log_return").over(month).alias("returns_30d"),
+        F.stddev_pop("log_return").over(month).alias("volatility_30d"),
+    )

@@ -6,6 +6,7 @@ rows, as appends do); callers that rerun days use the replace mode instead. The
 conflict table replaces its run days. The country snapshot is overwritten whole.
 """
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -185,14 +186,24 @@ def run_days(spark: SparkSession, root: str) -> list:
     return sorted(r[0] for r in rows if r[0] is not None)
 
 
+def run_loads(spark: SparkSession, root: str, warehouse: str, days=None, ingested_at=None,
+              domains=tuple(DOMAIN_TABLES), parallel: int = 5) -> dict:
+    """Runs several domain loads at once. The loads are independent Spark jobs over
+    different feeds and tables; submitting them from a few driver threads keeps the
+    cluster busy while one load commits its files. Returns LoadResult by domain."""
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(domains)))) as pool:
+        futures = {d: pool.submit(load_domain, spark, root, warehouse, d, days, ingested_at) for d in domains}
+        return {d: f.result() for d, f in futures.items()}
+
+
 def refresh_daily_run(spark: SparkSession, root: str, warehouse: str, days=None, ingested_at=None) -> DataFrame:
     """Runs the five daily loads for the run days and reports, per domain and day, whether
     rows were loaded and how many. The conflict domain always reports success."""
     days = sorted(days) if days else run_days(spark, root)
     report = []
+    results = run_loads(spark, root, warehouse, days, ingested_at)
     for domain in DOMAIN_TABLES:
-        result = load_domain(spark, root, warehouse, domain, days, ingested_at)
-        counts = result.records_by_day()
+        counts = results[domain].records_by_day()
         for day in days:
             n = counts.get(day, 0)
             status = "success" if n > 0 or domain == "conflict" else "no_data"
@@ -208,8 +219,10 @@ def build_warehouse(spark: SparkSession, root: str, warehouse: str | None = None
     """All five daily loads over every day, plus the country refresh, into a new folder.
     Returns (warehouse, load results by domain)."""
     warehouse = warehouse or workspace.new_folder(spark, "warehouse")
-    results = {d: load_domain(spark, root, warehouse, d, None, ingested_at) for d in DOMAIN_TABLES}
-    refresh_countries(spark, root, warehouse, None, ingested_at)
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        countries_done = pool.submit(refresh_countries, spark, root, warehouse, None, ingested_at)
+        results = run_loads(spark, root, warehouse, None, ingested_at)
+        countries_done.result()
     return warehouse, results
 
 

@@ -149,3 +149,18 @@ def border_components(spark: SparkSession, root: str) -> DataFrame:
 def hotspot_border_distance(spark: SparkSession, root: str) -> DataFrame:
     nodes, edges = _border_graph(spark, root)
     return graph.hops_to_hotspots(nodes, edges, _hotspots(spark, root))
+
+
+# Added reports -------------------------------------------------------------------------
+
+
+def alert_escalations(spark: SparkSession, root: str) -> DataFrame:
+    return reports.alert_escalations(warehouse.stage_disaster_events(spark, root))
+
+
+def commodity_weather_exposure(spark: SparkSession, root: str) -> DataFrame:
+    return reports.commodity_weather_exposure(warehouse.stage_weather_data(spark, root))
+
+
+def fx_volatility_30d(spark: SparkSession, root: str) -> DataFrame:
+    return reports.fx_volatility_30d(warehouse.stage_commodity_prices(spark, root))

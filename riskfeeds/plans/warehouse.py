@@ -106,8 +106,8 @@ def load_summary(spark: SparkSession, root: str) -> DataFrame:
     """Rows each daily load wrote, per domain, run day and source."""
     warehouse = _fresh(spark, "summary")
     rows = []
-    for domain in loads.DOMAIN_TABLES:
-        rows.extend(loads.load_domain(spark, root, warehouse, domain, None, FIXED).summary)
+    for result in loads.run_loads(spark, root, warehouse, None, FIXED).values():
+        rows.extend(result.summary)
     return spark.createDataFrame([tuple(r) for r in rows], loads.SUMMARY_SCHEMA)
 
 
@@ -119,8 +119,7 @@ def _built(spark: SparkSession, root: str) -> str:
 def stamp_audit_columns(spark: SparkSession, root: str) -> DataFrame:
     """The ingestion stamp and row count per fact table and run day."""
     warehouse = _fresh(spark, "stamps")
-    for domain in loads.DOMAIN_TABLES:
-        loads.load_domain(spark, root, warehouse, domain, None, FIXED)
+    loads.run_loads(spark, root, warehouse, None, FIXED)
     parts = [
         loads.read_raw_or_empty(spark, warehouse, name)
         .groupBy("pipeline_date")

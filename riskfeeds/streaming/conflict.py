@@ -28,6 +28,7 @@ def start_staging(events: DataFrame, hotspots: DataFrame, sink: str, checkpoint:
     events land in their event day's partition whenever they arrive."""
     writer = (
         staged_stream(events, hotspots, ingested_at)
+        .hint("rebalance", "pipeline_date")
         .writeStream.format("parquet")
         .partitionBy("pipeline_date")
         .option("path", sink)
