@@ -116,25 +116,32 @@ def quarantine(payloads: DataFrame, warehouse: str, feeds) -> None:
 def write_batch(batch: DataFrame, warehouse: str, domain: str, mode: str = "append", days=None) -> LoadResult:
     """Writes one domain's batch and returns its per-day, per-source counts.
 
-    The batch is persisted so that counting and writing decode the responses once; if
-    an executor is lost its blocks are recomputed from the (deterministic) plan. The
-    counts are a few rows per day and source.
+    Replacing days: after the write each written day holds exactly the batch's rows, so
+    the counts are read back from those days' partitions and the batch is computed once.
+    Appending: the day's folders may already hold rows, so the batch is persisted, counted
+    and then written from the persisted blocks (recomputed from the deterministic plan
+    if an executor is lost). Either way the counts are a few rows per day and source.
     """
+    spark = batch.sparkSession
     target = path(warehouse, DOMAIN_TABLES[domain])
+    source = DOMAIN_SOURCE.get(domain)
+    if mode == "replace":
+        written, cleared = sinks.replace_days(batch, target, days)
+        summary = []
+        if written:
+            raw = tables.read_raw(spark, warehouse, DOMAIN_TABLES[domain])
+            summary = sinks.day_counts(raw.filter(F.col("pipeline_date").isin(*written)), domain, source).collect()
+        return LoadResult(domain, target, summary, cleared)
+    if mode != "append":
+        raise ValueError(f"unknown write mode {mode!r}")
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        summary = sinks.day_counts(batch, domain, DOMAIN_SOURCE.get(domain)).collect()
-        cleared = []
-        if mode == "append":
-            if summary:
-                sinks.append(batch, target)
-        elif mode == "replace":
-            _, cleared = sinks.replace_days(batch, target, days)
-        else:
-            raise ValueError(f"unknown write mode {mode!r}")
+        summary = sinks.day_counts(batch, domain, source).collect()
+        if summary:
+            sinks.append(batch, target)
     finally:
         batch.unpersist()
-    return LoadResult(domain, target, summary, cleared)
+    return LoadResult(domain, target, summary, [])
 
 
 def load_domain(spark: SparkSession, root: str, warehouse: str, domain: str, days=None,
