@@ -19,8 +19,9 @@ HORIZONS = (1, 2, 3, 5)
 
 def daily_intensity(staged_conflicts: DataFrame, hotspots: DataFrame) -> DataFrame:
     """(day, events): distinct disruptive events per day naming a hotspot as an actor."""
-    members = _hotspot_members(distinct_events(staged_conflicts), hotspots)
-    return members.dropDuplicates(["event_id"]).groupBy(F.col("event_date").alias("day")).agg(
+    events = distinct_events(staged_conflicts, "event_date", "actor1_country", "actor2_country")
+    members = _hotspot_members(events, hotspots).select("event_id", "event_date").distinct()
+    return members.groupBy(F.col("event_date").alias("day")).agg(
         F.count(F.lit(1)).alias("events")
     )
 

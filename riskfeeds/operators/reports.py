@@ -2,8 +2,9 @@
 disaster and weather summaries, and cross-domain day summaries.
 
 Conflict reports count distinct events: source copies of an event are identical, so
-the staged rows are reduced to one per event id first (a shuffle on the id with
-map-side de-duplication), and every report then aggregates once.
+the staged rows, cut to the columns a report uses, are reduced to one per event with
+``distinct`` (a hash aggregate with map-side de-duplication, no sort), and every report
+then aggregates once.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -13,9 +14,10 @@ HIGH_WIND = ("HIGH", "EXTREME")
 HEAVY_RAIN_MM = 20
 
 
-def distinct_events(staged: DataFrame) -> DataFrame:
-    """One staged conflict row per event id."""
-    return staged.dropDuplicates(["event_id"])
+def distinct_events(staged: DataFrame, *columns: str) -> DataFrame:
+    """One row per event id with the given staged columns. Copies of an event are
+    identical, so distinct rows are distinct events."""
+    return staged.select("event_id", *columns).distinct()
 
 
 def _hotspot_members(events: DataFrame, hotspots: DataFrame) -> DataFrame:
@@ -29,7 +31,9 @@ def _hotspot_members(events: DataFrame, hotspots: DataFrame) -> DataFrame:
 
 def conflict_actor_pairs(staged: DataFrame, hotspots: DataFrame) -> DataFrame:
     """Daily distinct events per directed pair of actor countries, one side a hotspot."""
-    events = distinct_events(staged).filter(F.col("actor1_country").isNotNull() & F.col("actor2_country").isNotNull())
+    events = distinct_events(staged, "event_date", "actor1_country", "actor2_country", "goldstein_scale").filter(
+        F.col("actor1_country").isNotNull() & F.col("actor2_country").isNotNull()
+    )
     spots = hotspots.select("country_code")
     h1 = spots.select(F.col("country_code").alias("_h1"))
     h2 = spots.select(F.col("country_code").alias("_h2"))
@@ -44,7 +48,10 @@ def conflict_actor_pairs(staged: DataFrame, hotspots: DataFrame) -> DataFrame:
 
 def hotspot_daily_conflict(staged: DataFrame, hotspots: DataFrame) -> DataFrame:
     """Distinct events, mentions and mean impact per day, hotspot actor and event type."""
-    members = _hotspot_members(distinct_events(staged), hotspots)
+    events = distinct_events(
+        staged, "event_date", "event_type", "actor1_country", "actor2_country", "num_mentions", "goldstein_scale"
+    )
+    members = _hotspot_members(events, hotspots)
     return members.groupBy("event_date", "hotspot_code", "event_type").agg(
         F.count(F.lit(1)).alias("events"),
         F.sum("num_mentions").alias("mentions"),
@@ -56,7 +63,8 @@ def hotspot_rolling_7d(staged: DataFrame, hotspots: DataFrame, first_day, last_d
     """Daily and trailing seven-day distinct events per hotspot for every day in
     [first_day, last_day], zeros included. The calendar is generated per hotspot with
     ``sequence``; the seven-day sum is a range window over each hotspot's days."""
-    daily = _hotspot_members(distinct_events(staged), hotspots).groupBy("hotspot_code", "event_date").agg(
+    events = distinct_events(staged, "event_date", "actor1_country", "actor2_country")
+    daily = _hotspot_members(events, hotspots).groupBy("hotspot_code", "event_date").agg(
         F.count(F.lit(1)).alias("n")
     )
     calendar = hotspots.select(
@@ -72,7 +80,10 @@ def hotspot_rolling_7d(staged: DataFrame, hotspots: DataFrame, first_day, last_d
 
 def conflict_geo_grid(staged: DataFrame) -> DataFrame:
     """Monthly distinct events per one-degree cell, with mean tone and peak mentions."""
-    located = distinct_events(staged.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()))
+    located = distinct_events(
+        staged.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()),
+        "event_date", "latitude", "longitude", "avg_tone", "num_mentions",
+    )
     return located.groupBy(
         F.trunc("event_date", "month").alias("month"),
         F.floor("latitude").cast("int").alias("cell_lat"),
@@ -86,7 +97,9 @@ def conflict_geo_grid(staged: DataFrame) -> DataFrame:
 
 def conflict_severity_trend(staged: DataFrame) -> DataFrame:
     """Distinct events per day and severity level, and each level's share of the day."""
-    counts = distinct_events(staged).groupBy("event_date", "severity_level").agg(F.count(F.lit(1)).alias("events"))
+    counts = distinct_events(staged, "event_date", "severity_level").groupBy("event_date", "severity_level").agg(
+        F.count(F.lit(1)).alias("events")
+    )
     day = Window.partitionBy("event_date")
     return counts.withColumn("share", F.col("events") / F.sum("events").over(day))
 
@@ -94,7 +107,7 @@ def conflict_severity_trend(staged: DataFrame) -> DataFrame:
 def top_conflict_locations(staged: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` locations with the most distinct events per month; ties by name in
     code point order. The rank filter plans as a per-partition group limit."""
-    located = distinct_events(staged.filter(F.col("location_name").isNotNull()))
+    located = distinct_events(staged.filter(F.col("location_name").isNotNull()), "event_date", "location_name")
     counts = located.groupBy(F.trunc("event_date", "month").alias("month"), "location_name").agg(
         F.count(F.lit(1)).alias("events")
     )
@@ -105,7 +118,7 @@ def top_conflict_locations(staged: DataFrame, k: int = 10) -> DataFrame:
 
 def country_conflict_exposure(countries: DataFrame, staged: DataFrame) -> DataFrame:
     """Distinct events naming each snapshot country as an actor, and the extreme ones."""
-    events = distinct_events(staged)
+    events = distinct_events(staged, "actor1_country", "actor2_country", "severity_level")
     members = events.withColumn(
         "country_code", F.explode(F.array_distinct(F.array("actor1_country", "actor2_country")))
     ).filter(F.col("country_code").isNotNull())
@@ -223,7 +236,7 @@ def daily_disruption_summary(days: DataFrame, conflicts: DataFrame, disasters: D
     """One row per given day: distinct conflict events and extreme ones by event day,
     distinct red GDACS alerts and USGS rows by feed day, and regions with heavy rain
     by observation day."""
-    events = distinct_events(conflicts)
+    events = distinct_events(conflicts, "event_date", "severity_level")
     conflict_counts = events.groupBy(F.col("event_date").alias("day")).agg(
         F.count(F.lit(1)).alias("conflict_events"),
         F.count_if(F.col("severity_level") == "EXTREME").alias("extreme_conflicts"),
