@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some named queries return, one file per
+"""SQL statements (DuckDB dialect) of the rows some named queries return, one file per
 query. The test suite runs each file over the same source tables and compares."""
 
 import re

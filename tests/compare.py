@@ -49,8 +49,8 @@ def assert_same_rows(spark_df, expected: pd.DataFrame):
     got = spark_df.toPandas()
     columns = list(got.columns)
     missing = set(columns) - set(expected.columns)
-    assert not missing, f"reference lacks columns {missing}"
+    assert not missing, f"expected rows lack columns {missing}"
     a, b = canonical(got, columns), canonical(expected, columns)
-    assert len(a) == len(b), f"{len(a)} rows, reference has {len(b)}"
+    assert len(a) == len(b), f"{len(a)} rows, expected {len(b)}"
     diff = [(x, y) for x, y in zip(a, b) if x != y]
     assert not diff, f"first differences: {diff[:3]}"
