@@ -1,6 +1,8 @@
 """Named report queries over a folder of source tables. Each takes (spark, root),
 stages what it needs from the load batches, and returns a DataFrame."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +36,10 @@ def hotspot_rolling_7d(spark: SparkSession, root: str) -> DataFrame:
     staged = _staged(spark, root)
     first_day, last_day = staged.agg(F.min("event_date"), F.max("event_date")).first()
     if first_day is None:
-        return reports.hotspot_rolling_7d(staged.limit(0), _hotspots(spark, root).limit(0), "2000-01-01", "2000-01-01")
+        # No events: the calendar is empty, so every hotspot has no days.
+        hotspots = _hotspots(spark, root).filter(F.lit(False))
+        first_day = last_day = datetime.date(1970, 1, 1)
+        return reports.hotspot_rolling_7d(staged, hotspots, first_day, last_day)
     return reports.hotspot_rolling_7d(staged, _hotspots(spark, root), first_day, last_day)
 
 

@@ -27,3 +27,22 @@ def test_alert_escalations_compare_each_day_with_the_previous_feed_day(spark):
         ("A", d[3], d[2], "GREEN", "RED", 1, 3),
         ("B", d[2], d[1], "ORANGE", "RED", 2, 3),
     ]
+
+
+def test_rolling_counts_fill_gaps_with_zeros(spark):
+    from pyspark.sql import functions as F
+
+    cols = ["event_id", "event_date", "actor1_country", "actor2_country"]
+    d = datetime.date
+    staged = spark.createDataFrame(
+        [("1", d(2024, 1, 1), "RUS", None), ("1", d(2024, 1, 1), "RUS", None), ("2", d(2024, 1, 4), "UKR", "RUS"),
+         ("3", d(2024, 1, 9), "USA", None)],
+        "event_id STRING, event_date DATE, actor1_country STRING, actor2_country STRING",
+    ).select(*cols)
+    hotspots = spark.createDataFrame([("RUS",), ("UKR",)], "country_code STRING")
+    out = reports.hotspot_rolling_7d(staged, hotspots, d(2024, 1, 1), d(2024, 1, 9))
+    rus = {r.day: (r.events_1d, r.events_7d) for r in out.filter(F.col("hotspot_code") == "RUS").collect()}
+    assert len(rus) == 9 and rus[d(2024, 1, 1)] == (1, 1) and rus[d(2024, 1, 4)] == (1, 2)
+    assert rus[d(2024, 1, 7)] == (0, 2) and rus[d(2024, 1, 8)] == (0, 1) and rus[d(2024, 1, 9)] == (0, 1)
+    empty = reports.hotspot_rolling_7d(staged.limit(0), hotspots.filter(F.lit(False)), d(1970, 1, 1), d(1970, 1, 1))
+    assert empty.count() == 0
