@@ -28,7 +28,15 @@ def xml_parse(body: Column) -> Column:
 
 
 def json_parses(body: Column) -> Column:
-    return F.try_parse_json(body).isNotNull()
+    """The body is one complete JSON value with nothing after it.
+
+    The body is placed as the first element of a two-element array, ``[body,0]``, and
+    the array's length is counted by a streaming parse: a malformed body fails the
+    parse, trailing text either fails it or changes the count, and a body that closes
+    early ends the array before the second element. Repeated object keys are accepted,
+    and no document size limit applies.
+    """
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2, F.lit(False))
 
 
 def xml_parses(body: Column) -> Column:

@@ -156,3 +156,13 @@ def test_split_reasons_and_law(spark):
     assert ("fred", "shape") not in reasons
     assert good.count() + rejected.count() == df.count()
     assert good.filter(F.col("status").isNull()).count() == 0
+
+
+def test_json_must_parse_as_a_whole(spark):
+    # Made-up bodies: complete, truncated, trailing text, early close, repeated keys.
+    bodies = {'{"a":1}': True, '{"a":1,"a":2}': True, '[1, {"b": [2]}]  ': True, "1": True,
+              '{"a":1': False, '{"a":1} xx': False, '{"a":1}, {"b":2}': False, '{"a":1}]': False,
+              "": False, "  ": False, "<html/>": False}
+    df = spark.createDataFrame([(b,) for b in bodies], "body string")
+    got = {r[0]: r[1] for r in df.select("body", landed_mod.json_parses(F.col("body"))).collect()}
+    assert got == bodies
