@@ -35,16 +35,45 @@ def first_sightings(batch: DataFrame) -> DataFrame:
     )
 
 
-def start_new_alerts(payloads: DataFrame, sink: str, checkpoint: str):
-    """Emits alerts not emitted by any earlier micro-batch. The emitted table is the
-    memory of what was sent: each batch anti-joins against the batches before it, so a
-    replayed batch after a restart emits exactly what it emitted the first time."""
+DAY_SCHEMA = schemas.struct(("last_day", schemas.DATE))
+
+
+def _folders(base: str) -> tuple[str, str, str]:
+    return f"{base}/emitted", f"{base}/candidates", f"{base}/days"
+
+
+def _emit(spark: SparkSession, base: str, batch_id: int, horizon_open: bool) -> None:
+    """Writes the alerts that batch ``batch_id`` emits: alerts seen up to this batch, not
+    emitted by an earlier batch, whose first day is complete. A first day is complete
+    once a later feed day has been seen; ``horizon_open`` treats every day as complete
+    (the end of a run). Rewriting a batch's folder gives the same rows."""
+    emitted, candidates, days = _folders(base)
+    seen = common.earlier_batches(spark, candidates, NEW_ALERT_SCHEMA, batch_id + 1)
+    best = seen.groupBy("event_id").agg(
+        F.min(F.struct("first_seen", (-F.col("alert_severity_score")).alias("neg"), "alert_level")).alias("m")
+    ).select(
+        "event_id", F.col("m.first_seen").alias("first_seen"), F.col("m.alert_level").alias("alert_level"),
+        (-F.col("m.neg")).cast("long").alias("alert_severity_score"),
+    )
+    if not horizon_open:
+        last = common.earlier_batches(spark, days, DAY_SCHEMA, batch_id + 1).agg(F.max("last_day")).first()[0]
+        best = best.filter(F.col("first_seen") < F.lit(last)) if last is not None else best.limit(0)
+    sent = common.earlier_batches(spark, emitted, NEW_ALERT_SCHEMA, batch_id).select("event_id")
+    common.write_batch_output(best.join(sent, "event_id", "left_anti"), emitted, batch_id)
+
+
+def start_new_alerts(payloads: DataFrame, base: str, checkpoint: str):
+    """Remembers, per micro-batch, each alert's best first-day sighting and the latest
+    feed day, and emits alerts whose first day is complete and that no earlier batch
+    emitted. The stream arrives in feed-day order, so a first day split over several
+    batches is judged on all its rows. Call ``flush_new_alerts`` when a run ends."""
+    _, candidates, days = _folders(base)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        sent = common.earlier_batches(spark, sink, NEW_ALERT_SCHEMA, batch_id).select("event_id")
-        fresh = first_sightings(batch).join(sent, "event_id", "left_anti")
-        common.write_batch_output(fresh, sink, batch_id)
+        common.write_batch_output(first_sightings(batch), candidates, batch_id)
+        common.write_batch_output(batch.agg(F.max("pipeline_date").alias("last_day")), days, batch_id)
+        _emit(spark, base, batch_id, horizon_open=False)
 
     return (
         staged_alerts(payloads)
@@ -55,12 +84,24 @@ def start_new_alerts(payloads: DataFrame, sink: str, checkpoint: str):
     )
 
 
-def emitted_alerts(spark: SparkSession, sink: str) -> DataFrame:
-    return common.earlier_batches(spark, sink, NEW_ALERT_SCHEMA, 1 << 62).select(*NEW_ALERT_SCHEMA.fieldNames())
+def flush_new_alerts(spark: SparkSession, base: str) -> None:
+    """At the end of a run, emits the alerts still waiting for their first day to close,
+    by rewriting the last batch's output with every day treated as complete. A later
+    run continues from the next batch and never repeats them."""
+    _, candidates, _ = _folders(base)
+    ids = common.earlier_batches(spark, candidates, NEW_ALERT_SCHEMA, 1 << 62).agg(F.max(common.BATCH_COLUMN)).first()[0]
+    if ids is not None:
+        _emit(spark, base, ids, horizon_open=True)
+
+
+def emitted_alerts(spark: SparkSession, base: str) -> DataFrame:
+    emitted, _, _ = _folders(base)
+    return common.earlier_batches(spark, emitted, NEW_ALERT_SCHEMA, 1 << 62).select(*NEW_ALERT_SCHEMA.fieldNames())
 
 
 def stream_new_alerts(spark: SparkSession, root: str) -> DataFrame:
     payloads = common.read_stream(spark, common.source_glob(root, "payloads"), schemas.PAYLOADS)
     base = workspace.new_folder(spark, "stream_new_alerts")
-    common.run_to_end(start_new_alerts(payloads, f"{base}/sink", f"{base}/checkpoint"))
-    return emitted_alerts(spark, f"{base}/sink")
+    common.run_to_end(start_new_alerts(payloads, f"{base}/state", f"{base}/checkpoint"))
+    flush_new_alerts(spark, f"{base}/state")
+    return emitted_alerts(spark, f"{base}/state")

@@ -105,11 +105,12 @@ def test_new_alerts_once_with_the_best_first_day_level(spark, scratch):
     for i, (day, items) in enumerate(days):
         rows = spark.createDataFrame([("gdacs", "k", day, 200, feed(items))], schemas.PAYLOADS)
         write_one_file(spark, rows, f"{folder}/d{i}.parquet", i)
-    sink, ckpt = f"{scratch}/sink", f"{scratch}/ckpt"
+    state, ckpt = f"{scratch}/state", f"{scratch}/ckpt"
     for _ in range(2):
         stream = common.read_stream(spark, folder, schemas.PAYLOADS, max_files_per_trigger=1)
-        common.run_to_end(alerts.start_new_alerts(stream, sink, ckpt))
-    got = sorted(tuple(r) for r in alerts.emitted_alerts(spark, sink).collect())
+        common.run_to_end(alerts.start_new_alerts(stream, state, ckpt))
+        alerts.flush_new_alerts(spark, state)
+    got = sorted(tuple(r) for r in alerts.emitted_alerts(spark, state).collect())
     assert got == [
         ("A", datetime.date(2024, 1, 1), "RED", 3),
         ("B", datetime.date(2024, 1, 1), "ORANGE", 2),
@@ -117,6 +118,30 @@ def test_new_alerts_once_with_the_best_first_day_level(spark, scratch):
     ]
 
 
+def test_new_alerts_judge_a_first_day_split_over_files(spark, scratch):
+    def feed(items):
+        return "<rss><channel>" + "".join(
+            f"<item><gdacs:eventid>{e}</gdacs:eventid><gdacs:alertlevel>{lvl}</gdacs:alertlevel></item>" for e, lvl in items
+        ) + "</channel></rss>"
+
+    d1, d2 = datetime.date(2024, 1, 1), datetime.date(2024, 1, 2)
+    files = [(d1, [("A", "Green")]), (d1, [("A", "Red")]), (d2, [("A", "Orange"), ("B", "Orange")])]
+    folder = f"{scratch}/in"
+    os.makedirs(folder)
+    for i, (day, items) in enumerate(files):
+        rows = spark.createDataFrame([("gdacs", f"k{i}", day, 200, feed(items))], schemas.PAYLOADS)
+        write_one_file(spark, rows, f"{folder}/f{i}.parquet", i)
+    state, ckpt = f"{scratch}/state", f"{scratch}/ckpt"
+    stream = common.read_stream(spark, folder, schemas.PAYLOADS, max_files_per_trigger=1)
+    common.run_to_end(alerts.start_new_alerts(stream, state, ckpt))
+    before_flush = sorted(r.event_id for r in alerts.emitted_alerts(spark, state).collect())
+    alerts.flush_new_alerts(spark, state)
+    alerts.flush_new_alerts(spark, state)
+    got = sorted(tuple(r) for r in alerts.emitted_alerts(spark, state).collect())
+    assert before_flush == ["A"]
+    assert got == [("A", d1, "RED", 3), ("B", d2, "ORANGE", 2)]
+
+
 def test_price_stream_equals_the_batch_load(spark, data_dir, scratch):
     root = os.path.join(data_dir, "sf0.001")
     folder = f"{scratch}/payloads"
