@@ -40,20 +40,26 @@ def start_staging(events: DataFrame, hotspots: DataFrame, sink: str, checkpoint:
 
 def counted_stream(events: DataFrame, hotspots: DataFrame, lateness_days: int = 2) -> DataFrame:
     """Disruptions that arrived at most ``lateness_days`` after their event day, one row per
-    event id. De-duplication state is kept per event day and dropped once the event-time
-    watermark (lateness plus one day behind the newest event day seen) passes the day."""
+    event id.
+
+    The watermark runs on arrival time, which the source delivers in order, so no row is
+    ever dropped as late: lateness is the explicit filter. Copies of an event are dropped
+    while the first copy is within the watermark delay (lateness plus one day), and the
+    state for an id then expires; every counted copy arrives within that span of the
+    first unless the event's day lies after its arrival day.
+    """
     selected = ops.select_disruptions(events, hotspots)
     rows = selected.select(
         "GLOBALEVENTID",
         dates.yyyymmdd_to_date(F.col("SQLDATE")).alias("event_date"),
         dates.yyyymmddhhmmss_to_date(F.col("DATEADDED")).alias("arrival_date"),
+        F.try_to_timestamp(F.col("DATEADDED").cast("string"), F.lit("yyyyMMddHHmmss")).alias("arrival_ts"),
         rules.event_type(F.col("EventRootCode")).alias("event_type"),
     )
     on_time = rows.filter(F.datediff("arrival_date", "event_date") <= lateness_days)
     return (
-        on_time.withColumn("event_ts", F.col("event_date").cast("timestamp"))
-        .withWatermark("event_ts", f"{lateness_days + 1} days")
-        .dropDuplicates(["GLOBALEVENTID", "event_ts"])
+        on_time.withWatermark("arrival_ts", f"{lateness_days + 1} days")
+        .dropDuplicatesWithinWatermark(["GLOBALEVENTID"])
     )
 
 
