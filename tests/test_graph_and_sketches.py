@@ -115,3 +115,57 @@ def test_top_hosts_cover_every_heavy_host(spark, data_dir):
     got = {r.host: r.est_rows for r in sketches.top_hosts(events).collect()}
     assert {h for h, c in counts.items() if c >= 0.01 * n} <= set(got)
     assert all(counts[h] >= 0.005 * n and abs(c - counts[h]) <= 0.001 * n for h, c in got.items())
+
+
+BORDERS_SQL = """
+WITH good AS (
+  SELECT pipeline_date, unnest(json_extract(body, '$[*]')) AS c,
+         generate_subscripts(json_extract(body, '$[*]'), 1) AS pos
+  FROM payloads WHERE feed = 'countries' AND status = 200 AND body IS NOT NULL AND json_valid(body)
+    AND json_type(body) = 'ARRAY'
+), day AS (
+  SELECT max(pipeline_date) AS d FROM good
+  WHERE json_extract_string(c, '$.cca3') IN (SELECT country_code FROM country_watchlist)
+), rows AS (
+  SELECT json_extract_string(c, '$.cca3') AS code,
+         coalesce(array_to_string(json_extract_string(c, '$.borders[*]'), ','), '') AS borders, pos
+  FROM good WHERE pipeline_date = (SELECT d FROM day)
+)
+SELECT code, arg_max(borders, pos) AS borders FROM rows WHERE code IS NOT NULL GROUP BY code
+"""
+
+
+def test_border_jobs_on_landed_metadata_match_a_python_search(spark, data_dir):
+    from tests.compare import duck
+
+    root = os.path.join(data_dir, "sf0.01")
+    con = duck(root)
+    adj = _adjacency([tuple(r) for r in con.sql(BORDERS_SQL).fetchall()])
+    hot = {r[0] for r in con.sql("SELECT country_code FROM country_watchlist WHERE is_hotspot").fetchall()}
+    comp = {}
+    for start in sorted(adj):
+        if start in comp:
+            continue
+        members, todo = set(), [start]
+        while todo:
+            n = todo.pop()
+            if n not in members:
+                members.add(n)
+                todo.extend(adj[n])
+        for n in members:
+            comp[n] = (min(members), len(members))
+    got = {r[0]: (r[1], r[2]) for r in reports.border_components(spark, root).collect()}
+    assert got == comp
+    expected = {}
+    for node in adj:
+        dist, queue = {node: 0}, deque([node])
+        while queue:
+            n = queue.popleft()
+            for m in adj[n]:
+                if m not in dist:
+                    dist[m] = dist[n] + 1
+                    queue.append(m)
+        reach = [(d, h) for h, d in dist.items() if h in hot]
+        expected[node] = min(reach) if reach else (None, None)
+    got = {r[0]: (r[1], r[2]) for r in reports.hotspot_border_distance(spark, root).collect()}
+    assert got == expected
