@@ -57,8 +57,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     """(node, component_id, component_size): component_id is the smallest node of the
     component in binary text order.
 
-    Each round hooks every node to the smallest label among itself and its neighbours,
-    then jumps: a node takes the label of the node its label names. Labels are always
+    Each round hooks every node to the smallest label offered to it, then jumps: a node
+    takes the label of the node its label names. Across each edge, the source's label
+    is offered to the destination and to the destination's label node, so whole label
+    trees merge at their roots instead of one border hop at a time. Labels are always
     nodes of the same component and never grow; at the fixed point every edge joins
     equal labels and the component's smallest node labels itself, so all nodes carry
     it. Jumping halves label chains, so a long border chain needs about log2(length)
@@ -67,8 +69,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     nodes, edges = _cut(nodes), _cut(edges)
     labels = nodes.select("node", F.col("node").alias("label"))
     for _ in range(max_rounds):
-        offered = edges.join(labels, edges["src"] == labels["node"]).select(
-            F.col("dst").alias("node"), F.col("label").alias("offer")
+        src_labels = labels.select(F.col("node").alias("src"), F.col("label").alias("src_label"))
+        dst_labels = labels.select(F.col("node").alias("dst"), F.col("label").alias("dst_label"))
+        across = edges.join(src_labels, "src").join(dst_labels, "dst").filter(
+            F.col("src_label") < F.col("dst_label")
+        )
+        offered = across.select(
+            F.explode(F.array("dst", "dst_label")).alias("node"), F.col("src_label").alias("offer")
         )
         hooked = labels.join(offered.groupBy("node").agg(F.min("offer").alias("offer")), "node", "left").select(
             "node", F.least("label", F.coalesce("offer", "label")).alias("hook"), F.col("label").alias("old")

@@ -29,10 +29,8 @@ def _adjacency(rows):
 ROWS = [("AAA", "BBB,CCC"), ("BBB", ""), ("DDD", "EEE"), ("FFF", ""), ("CCC", "ZZZ"), ("GGG", "EEE,HHH")]
 
 
-def test_components_match_a_python_search(spark):
-    nodes, edges = graph.border_edges(_records(spark, ROWS))
-    got = {r[0]: (r[1], r[2]) for r in graph.connected_components(nodes, edges).collect()}
-    adj = _adjacency(ROWS)
+def _python_components(rows):
+    adj = _adjacency(rows)
     seen, expected = set(), {}
     for start in sorted(adj):
         if start in seen:
@@ -46,7 +44,32 @@ def test_components_match_a_python_search(spark):
         seen |= comp
         for n in comp:
             expected[n] = (min(comp), len(comp))
-    assert got == expected
+    return expected
+
+
+def test_components_match_a_python_search(spark):
+    nodes, edges = graph.border_edges(_records(spark, ROWS))
+    got = {r[0]: (r[1], r[2]) for r in graph.connected_components(nodes, edges).collect()}
+    assert got == _python_components(ROWS)
+
+
+def _scrambled_graph():
+    """A 150-node path whose codes jump back and forth in name order, a ring, a star
+    and a lone node: labels have to travel far and merge from several sides."""
+    order = sorted(range(150), key=lambda i: (i * 61) % 150)
+    path = [f"P{i:03d}" for i in order]
+    rows = [(a, b) for a, b in zip(path, path[1:])]
+    ring = [f"R{i:02d}" for i in (5, 2, 9, 0, 7, 3, 8, 1, 6, 4)]
+    rows += [(a, b) for a, b in zip(ring, ring[1:] + ring[:1])]
+    rows += [("S00", ",".join(f"S{i:02d}" for i in range(20, 0, -1))), ("LONE", "")]
+    return rows
+
+
+def test_components_on_long_scrambled_chains(spark):
+    rows = _scrambled_graph()
+    nodes, edges = graph.border_edges(_records(spark, rows))
+    got = {r[0]: (r[1], r[2]) for r in graph.connected_components(nodes, edges).collect()}
+    assert got == _python_components(rows)
 
 
 def test_hops_match_a_python_search(spark):
