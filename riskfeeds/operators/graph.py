@@ -4,17 +4,19 @@ distance to the nearest hotspot.
 Both are iterative joins over an edge table. Each round is one job: its result is
 written as a table in the session's checkpoint folder (so rounds never recompute their
 predecessors, and a lost executor costs at most one round), and the rows that changed
-are counted while writing, which is the convergence test. The number of rounds is
-bounded by the graph's diameter.
+are counted while writing, which is the convergence test. Both run until nothing changes,
+which always happens: labels only shrink, and every search round reaches new nodes.
 """
 
 import uuid
+from itertools import count
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from riskfeeds import workspace
 
+
 def border_edges(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(nodes, edges) from country records with comma-joined ``borders``. Nodes are the
     listed codes and every code named in borders; edges are undirected, stored in both
@@ -53,9 +55,9 @@ def _cut(df: DataFrame, progress=None):
     return table, observed.get["n"]
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component_id, component_size): component_id is the smallest node of the
-    component in binary text order.
+    component (for text, in binary order). ``edges`` (src, dst) has every edge in both directions.
 
     Each round hooks every node to the smallest label offered to it, then jumps: a node
     takes the label of the node its label names. Across each edge, the source's label
@@ -68,7 +70,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     """
     nodes, edges = _cut(nodes), _cut(edges)
     labels = nodes.select("node", F.col("node").alias("label"))
-    for _ in range(max_rounds):
+    while True:
         src_labels = labels.select(F.col("node").alias("src"), F.col("label").alias("src_label"))
         dst_labels = labels.select(F.col("node").alias("dst"), F.col("label").alias("dst_label"))
         across = edges.join(src_labels, "src").join(dst_labels, "dst").filter(
@@ -88,15 +90,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         labels = jumped.select("node", "label")
         if not changed:
             break
-    else:
-        raise RuntimeError("components did not converge")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
-        F.col("node").alias("country_code"), F.col("label").alias("component_id"), "component_size"
+        "node", F.col("label").alias("component_id"), "component_size"
     )
 
 
-def hops_to_hotspots(nodes: DataFrame, edges: DataFrame, hotspots: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def hops_to_hotspots(nodes: DataFrame, edges: DataFrame, hotspots: DataFrame) -> DataFrame:
     """(country_code, hops, nearest_hotspot): fewest border crossings to a hotspot node,
     and the smallest hotspot code at that distance; NULL when none is reachable.
 
@@ -111,7 +111,7 @@ def hops_to_hotspots(nodes: DataFrame, edges: DataFrame, hotspots: DataFrame, ma
     )
     frontier, size = _cut(frontier, F.lit(True))
     seen = frontier
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         if size == 0:
             break
         reached = (
@@ -129,8 +129,6 @@ def hops_to_hotspots(nodes: DataFrame, edges: DataFrame, hotspots: DataFrame, ma
         if round_no % 4 == 0:
             seen = _cut(seen)
         frontier = reached
-    else:
-        raise RuntimeError("search did not finish")
     return nodes.join(seen, "node", "left").select(
         F.col("node").alias("country_code"), F.col("hops").cast("int").alias("hops"),
         F.col("nearest").alias("nearest_hotspot"),

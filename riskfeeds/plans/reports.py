@@ -148,7 +148,7 @@ def _border_graph(spark: SparkSession, root: str):
 
 def border_components(spark: SparkSession, root: str) -> DataFrame:
     nodes, edges = _border_graph(spark, root)
-    return graph.connected_components(nodes, edges)
+    return graph.connected_components(nodes, edges).withColumnRenamed("node", "country_code")
 
 
 def hotspot_border_distance(spark: SparkSession, root: str) -> DataFrame:
