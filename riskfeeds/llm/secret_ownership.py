@@ -17,8 +17,8 @@ KINDS = {
     "access": (r"AKIA[A-Z0-9]{16,}", 0, 20),
     "hex": (r"[0-9a-f]{24,}", 0, 24),
 }
-#: Long words of letters and digits, reported only where they belong to one owner.
-OPAQUE = (r"[A-Za-z0-9_-]{20,}", 0, 20)
+#: Long words with a digit, reported only where they belong to one owner. Tried at the start of words only.
+OPAQUE = (r"(?<![A-Za-z0-9_-])(?=[A-Za-z0-9_-]{20})[A-Za-z_-]*+[0-9][A-Za-z0-9_-]*+", 0, 20)
 SPAN = "struct<start:int,kind:int,end:int,value:string>"
 
 
@@ -45,7 +45,7 @@ def _spans(text: Column, kind: int, pattern: str, group: int, least: int) -> Col
 
 def candidates(docs: DataFrame, owner: str, repository: str) -> DataFrame:
     """For each row: doc_id, a hash that with doc_id tells rows apart, owner, repository, ``base``
-    (spans of ``KINDS``) and ``opaque`` (spans of ``OPAQUE`` with both letters and digits that
+    (spans of ``KINDS``) and ``opaque`` (spans of ``OPAQUE`` that hold a letter and
     touch no base span). Values are kept as SHA-256 only."""
     text = F.coalesce("text", F.lit(""))
     base = F.array_sort(F.concat(*(_spans(F.col("text"), k, *kind) for k, kind in enumerate(KINDS.values()))))
@@ -56,7 +56,7 @@ def candidates(docs: DataFrame, owner: str, repository: str) -> DataFrame:
     def own(span):
         word = F.substring(F.col("text"), span["start"] + 1, span["end"] - span["start"])
         apart = ~F.exists("base", lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
-        return word.rlike("[0-9]") & word.rlike("[A-Za-z]") & apart
+        return word.rlike("[A-Za-z]") & apart
     return found.withColumn("opaque", F.filter("opaque", own)).drop("text")
 
 
