@@ -4,9 +4,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+#: Decimal numbers only: casts also take suffixes (``12d``) and hexadecimal text.
+_DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def finite_double(col: Column) -> Column:
-    """Text or number as a double; NULL when it is not a number, NaN or infinite."""
-    value = col.try_cast("double")
+    """Text or number as a double; NULL when it is not a decimal number, NaN or infinite."""
+    value = F.when(col.cast("string").rlike(_DECIMAL), col.try_cast("double"))
     return F.when(~F.isnan(value) & (F.abs(value) != float("inf")), value)
 
 

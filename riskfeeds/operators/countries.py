@@ -111,27 +111,16 @@ def profile_days(payloads: DataFrame) -> DataFrame:
     return payloads.filter(F.col("feed").isin(METADATA_FEED, INDICATOR_FEED)).select("pipeline_date").distinct()
 
 
-MAX_WATCHLIST = 100_000
-
-
-def watchlist_codes(watchlist: DataFrame) -> list:
-    """The tracked codes as a list. The watchlist is a fixed catalogue of country codes;
-    a list beyond MAX_WATCHLIST entries is refused rather than sent to every task."""
-    codes = [r[0] for r in watchlist.select("country_code").limit(MAX_WATCHLIST + 1).collect()]
-    if len(codes) > MAX_WATCHLIST:
-        raise ValueError(f"watchlist holds more than {MAX_WATCHLIST} codes")
-    return codes
-
-
 def country_profiles(watchlist: DataFrame, days: DataFrame, records: DataFrame, pivoted: DataFrame) -> DataFrame:
     """Exactly one row per watchlist code and run day, with placeholders where metadata
     are missing and NULL indicators where none were landed.
 
-    Each run day expands into the watchlist's codes (a fixed catalogue, passed as a
-    literal array), and the metadata and indicator rows join that grid on their keys.
+    Each watchlist row expands over the run days (one value for each landed day), and the
+    metadata and indicator rows join that grid on their keys.
     """
-    codes = F.array(*[F.lit(c) for c in watchlist_codes(watchlist)])
-    grid = days.select("pipeline_date", F.explode(codes).alias("country_code"))
+    run_days = sorted(row[0] for row in days.distinct().collect() if row[0] is not None)
+    every_day = F.array(*map(F.lit, run_days)).cast("array<date>")
+    grid = watchlist.select("country_code", F.explode(every_day).alias("pipeline_date"))
     joined = grid.join(records, ["country_code", "pipeline_date"], "left").join(
         pivoted, ["country_code", "pipeline_date"], "left"
     )

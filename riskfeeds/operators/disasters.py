@@ -45,9 +45,9 @@ def earthquakes(payloads: DataFrame, feed: str = "usgs") -> DataFrame:
     """One disaster row per GeoJSON feature, with the numeric ``magnitude`` and
     ``event_time_ms`` carried alongside for the significance filter. JSON null counts
     as missing."""
-    parsed = landed.good_json(payloads, feed).select(
-        "pipeline_date", F.from_json("body", schemas.USGS_BODY).alias("b")
-    )
+    # A bare magnitude is quoted first, so that its text comes through as it was written.
+    body = F.regexp_replace("body", r'"mag"\s*:\s*(-?[0-9][0-9.eE+-]*)', '"mag":"$1"')
+    parsed = landed.good_json(payloads, feed).select("pipeline_date", F.from_json(body, schemas.USGS_BODY).alias("b"))
     feats = parsed.select("pipeline_date", F.explode("b.features").alias("f"))
     p = F.col("f.properties")
     coords = F.col("f.geometry.coordinates")

@@ -1,8 +1,9 @@
 """How hotspot conflict intensity moves oil, gas and currency series in the following days.
 
 Daily intensity is the number of distinct disruptive events with a hotspot actor.
-For each series and horizon h (in observations of that series), the forward return is
-the relative change from the day's value to the value h observations later. Per series
+For each series and horizon of h calendar days, the forward return is the relative change from
+the day's value to the last value within the h days after it. Only days between the first and
+last event day count; those without events have intensity zero. Per series
 and horizon the job reports the correlation of intensity with forward return, the
 regression slope (return per extra event), and the mean forward return on high-intensity
 days (intensity at least one standard deviation above its mean) against other days.
@@ -33,10 +34,11 @@ def forward_returns(prices: DataFrame, horizons=HORIZONS, categories=CATEGORIES)
         F.max("price_value").alias("v"), F.max("series_name").alias("series_name"),
         F.max("price_category").alias("price_category"),
     )
-    w = Window.partitionBy("series_id").orderBy("price_date")
+    day_number = F.datediff("price_date", F.lit("1970-01-01"))
+    w = Window.partitionBy("series_id").orderBy(day_number)
     ahead = reduced.select(
         "series_id", "series_name", "price_category", "price_date", "v",
-        *[F.lead("v", h).over(w).alias(f"later_{h}") for h in horizons],
+        *[F.last("v").over(w.rangeBetween(1, h)).alias(f"later_{h}") for h in horizons],
     )
     leads = [F.struct(F.lit(h).alias("h"), F.col(f"later_{h}").alias("later")) for h in horizons]
     stacked = ahead.select(
@@ -53,7 +55,10 @@ def forward_returns(prices: DataFrame, horizons=HORIZONS, categories=CATEGORIES)
 def conflict_price_impact(staged_conflicts: DataFrame, hotspots: DataFrame, prices: DataFrame) -> DataFrame:
     intensity = daily_intensity(staged_conflicts, hotspots)
     returns = forward_returns(prices)
-    joined = returns.join(intensity, "day", "left").withColumn("events", F.coalesce("events", F.lit(0)))
+    covered = staged_conflicts.agg(F.min("event_date").alias("first"), F.max("event_date").alias("last"))
+    calendar = covered.filter("first IS NOT NULL").select(F.explode(F.sequence("first", "last")).alias("day"))
+    intensity = calendar.join(intensity, "day", "left").select("day", F.coalesce("events", F.lit(0)).alias("events"))
+    joined = returns.join(intensity, "day")
     # The threshold is two scalars over the daily intensity series.
     mu, sd = intensity.agg(F.avg("events"), F.stddev_pop("events")).first()
     high = F.col("events") >= F.lit((mu or 0.0) + (sd or 0.0))

@@ -48,11 +48,18 @@ class ConflictLoad:
         return sinks.day_counts(raw.filter(F.col("pipeline_date").isin(*self.written_days)), "conflict")
 
 
+def event_days(events: DataFrame) -> list:
+    """Every day that a valid event date names, one value for each."""
+    days = ops.conflict_events(events).select("event_date").distinct().collect()
+    return sorted(row[0] for row in days if row[0] is not None)
+
+
 def load_conflict_days(events: DataFrame, hotspots: DataFrame, target: str, days=None,
                        ingested_at=None) -> ConflictLoad:
     """Daily conflict load: replaces the run days in the partitioned raw conflict table.
     Days outside the run keep their rows; a run day without rows is cleared; a rerun
-    leaves the same table. With ``days`` None, every day the batch holds is replaced."""
+    leaves the same table. With ``days`` None, the run covers every day that events name."""
+    days = event_days(events) if days is None else days
     batch = conflict_batch(events, hotspots, ingested_at, days)
     written, cleared = sinks.replace_days(batch, target, days)
     return ConflictLoad(target, written, cleared)
@@ -84,10 +91,12 @@ def label_event_types(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_conflict_events(spark: SparkSession, root: str) -> DataFrame:
-    """The raw conflict table after one load of every event day into an empty target."""
+    """The raw conflict table after one load of every event day into an empty target. The load's summary
+    is written beside it."""
     events, hotspots = _sources(spark, root)
     target = workspace.new_folder(spark, RAW_NAME)
-    load_conflict_days(events, hotspots, target, ingested_at=FIXED_INGESTED_AT)
+    load = load_conflict_days(events, hotspots, target, ingested_at=FIXED_INGESTED_AT)
+    load.summary(spark).write.parquet(f"{target}_summary")
     return spark.read.schema(schemas.RAW_GDELT_EVENTS).parquet(target)
 
 

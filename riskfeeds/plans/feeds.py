@@ -4,6 +4,7 @@ of source tables. Each takes (spark, root) and returns a DataFrame without writi
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskfeeds import workspace
 from riskfeeds.operators import countries, disasters, energy, prices, weather
 from riskfeeds.sources import payloads as landed
 from riskfeeds.sources import tables
@@ -17,9 +18,11 @@ def _payloads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_rejected_payloads(spark: SparkSession, root: str) -> DataFrame:
-    """Landed responses that are missing, failed or malformed, with the reason."""
+    """Landed responses that are missing, failed or malformed, with the reason, written as a table."""
     _, rejected = landed.split_payloads(_payloads(spark, root))
-    return rejected
+    folder = workspace.new_folder(spark, "rejected_payloads")
+    rejected.write.parquet(folder)
+    return spark.read.schema(rejected.schema).parquet(folder)
 
 
 # Prices --------------------------------------------------------------------------------

@@ -102,17 +102,34 @@ class LoadResult:
 
 def quarantine(payloads: DataFrame, warehouse: str, feeds) -> None:
     """Writes the rejected responses of the given feeds, with their reason, partitioned by
-    feed and run day. Each (feed, day) folder is replaced, so reruns do not repeat rejects."""
-    rejected = landed.with_reason(payloads.filter(F.col("feed").isin(*feeds))).filter(F.col("reason").isNotNull())
+    feed and run day. Each (feed, day) folder is replaced, so reruns do not repeat rejects, and
+    a day whose responses are all good now ends without rejects."""
+    spark = payloads.sparkSession
+    target, keys = path(warehouse, REJECTED), ["feed", "pipeline_date"]
+    landed_rows = payloads.filter(F.col("feed").isin(*feeds))
+    rejected = landed.with_reason(landed_rows).filter(F.col("reason").isNotNull())
+    schema = rejected.drop(*keys).schema
+    sinks.ensure_table(spark, f"{target}/feed={feeds[0]}", schema)
+    folder = F.concat_ws("/", *(F.concat(F.lit(f"{key}="), F.col(key)) for key in keys))
+    folders = lambda df: {row[0] for row in df.select(folder).distinct().collect()}  # one for each feed and day
+    before = folders(spark.read.schema(rejected.schema).parquet(target))
+    for own in before & folders(landed_rows) if before else ():
+        sinks.empty_folder(spark, f"{target}/{own}", schema)
     (
-        rejected.hint("rebalance", "feed", "pipeline_date")
-        .write.partitionBy("feed", "pipeline_date")
+        rejected.hint("rebalance", *keys)
+        .write.partitionBy(*keys)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .parquet(path(warehouse, REJECTED))
+        .parquet(target)
     )
 
 
+def ensure_raw_tables(spark: SparkSession, warehouse: str) -> None:
+    """Creates the raw tables that no load has written yet, without rows."""
+    for name, schema in schemas.RAW_TABLES.items():
+        sinks.ensure_table(spark, path(warehouse, name), schema, name in schemas.PARTITIONED_RAW_TABLES)
+
+
 def write_batch(batch: DataFrame, warehouse: str, domain: str, mode: str = "append", days=None) -> LoadResult:
     """Writes one domain's batch and returns its per-day, per-source counts.
 
@@ -150,6 +167,7 @@ def load_domain(spark: SparkSession, root: str, warehouse: str, domain: str, day
     if domain == "conflict":
         events = tables.gdelt_events(spark, root)
         hotspots = tables.hotspots(tables.country_watchlist(spark, root))
+        days = conflict.event_days(events) if days is None else days
         batch = conflict.conflict_batch(events, hotspots, ingested_at, days)
         return write_batch(batch, warehouse, domain, "replace", days)
     payloads = _on_days(_feeds(tables.payloads(spark, root), domain), days)
@@ -170,8 +188,8 @@ def load_domain(spark: SparkSession, root: str, warehouse: str, domain: str, day
 def refresh_countries(spark: SparkSession, root: str, warehouse: str, day=None, ingested_at=None):
     """Weekly country refresh: rebuilds the snapshot for ``day`` (default: the latest day
     whose metadata yields a tracked code) and overwrites the table. When no tracked code
-    decodes, nothing is written and the previous snapshot stays. Returns the day written
-    or None."""
+    decodes, nothing is written and the previous snapshot stays. Returns the load's result, or
+    None if nothing was written."""
     payloads = _feeds(tables.payloads(spark, root), "countries")
     watchlist = tables.country_watchlist(spark, root)
     quarantine(payloads, warehouse, DOMAIN_FEEDS["countries"])
@@ -183,8 +201,10 @@ def refresh_countries(spark: SparkSession, root: str, warehouse: str, day=None,
             day = None
     if day is None:
         return None
-    sinks.replace_snapshot(country_batch(payloads, watchlist, day, ingested_at), path(warehouse, "raw_country_reference"))
-    return day
+    target = path(warehouse, "raw_country_reference")
+    sinks.replace_snapshot(country_batch(payloads, watchlist, day, ingested_at), target)
+    snapshot = tables.read_raw(spark, warehouse, "raw_country_reference")
+    return LoadResult("countries", target, sinks.day_counts(snapshot, "countries").collect())
 
 
 def run_days(spark: SparkSession, root: str) -> list:
@@ -230,6 +250,7 @@ def build_warehouse(spark: SparkSession, root: str, warehouse: str | None = None
         countries_done = pool.submit(refresh_countries, spark, root, warehouse, None, ingested_at)
         results = run_loads(spark, root, warehouse, None, ingested_at)
         countries_done.result()
+    ensure_raw_tables(spark, warehouse)
     return warehouse, results
 
 
@@ -248,7 +269,9 @@ def read_raw_or_empty(spark: SparkSession, warehouse: str, name: str) -> DataFra
 def publish_views(spark: SparkSession, warehouse: str) -> list:
     """Registers each raw table and the six staging views as SQL views over the table
     folders. SQL views are resolved at query time, so rows appended later appear
-    without republishing. Returns the staging view names."""
+    without republishing. Tables that no load has written yet are created without rows.
+    Returns the staging view names."""
+    ensure_raw_tables(spark, warehouse)
     for name, schema in schemas.RAW_TABLES.items():
         cols = ", ".join(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema.fields)
         folder = path(warehouse, name).replace("`", "``")

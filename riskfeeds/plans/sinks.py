@@ -9,6 +9,7 @@ import datetime
 import uuid
 from collections.abc import Iterable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,22 +65,44 @@ def replace_days(df: DataFrame, target: str, days: Iterable[datetime.date] | Non
         .option("partitionOverwriteMode", "dynamic")
         .parquet(target)
     )
-    written = sorted(observed.get["days"])
+    written = _observed_days(observed)
     cleared = []
     data_schema = T.StructType([f for f in df.schema.fields if f.name != PARTITION])
     for day in days or []:
-        if day in written:
-            continue
-        folder = _day_folder(target, day)
-        if _table_exists(spark, folder):
-            spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(folder)
+        if day not in written and empty_folder(spark, _day_folder(target, day), data_schema):
             cleared.append(day)
     return written, cleared
 
 
+def _observed_days(observed: Observation) -> list:
+    """The observed days of a finished write. A batch that turns out empty is planned away with its
+    metrics, which Spark then fails to hand over; it held no days."""
+    try:
+        return sorted(observed.get["days"])
+    except Py4JJavaError:
+        return []
+
+
+def empty_folder(spark: SparkSession, folder: str, schema: T.StructType) -> bool:
+    """Overwrites a folder of a table, if it exists, with a file without rows."""
+    if not _table_exists(spark, folder):
+        return False
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(folder)
+    return True
+
+
+def ensure_table(spark: SparkSession, target: str, schema: T.StructType, partitioned: bool = True) -> None:
+    """Creates a table without rows where none exists yet, so that readers and views find its columns."""
+    if _table_exists(spark, target):
+        return
+    fields = [f for f in schema.fields if not (partitioned and f.name == PARTITION)]
+    folder = _day_folder(target, datetime.date(1970, 1, 1)) if partitioned else target
+    spark.createDataFrame([], T.StructType(fields)).write.mode("append").parquet(folder)
+
+
 def replace_snapshot(df: DataFrame, target: str) -> None:
     """Replaces the whole table; no row of the previous snapshot remains."""
-    df.coalesce(1).write.mode("overwrite").parquet(target)
+    df.write.mode("overwrite").parquet(target)
 
 
 def day_counts(df: DataFrame, domain: str, source=None) -> DataFrame:

@@ -79,8 +79,12 @@ def replace_conflict_days(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_country_reference(spark: SparkSession, root: str) -> DataFrame:
+    """The country snapshot after one refresh. The load's summary is written beside it."""
     warehouse = _fresh(spark, "countries")
-    loads.refresh_countries(spark, root, warehouse, None, FIXED)
+    result = loads.refresh_countries(spark, root, warehouse, None, FIXED)
+    if result:
+        summary = spark.createDataFrame([tuple(row) for row in result.summary], loads.SUMMARY_SCHEMA)
+        summary.write.parquet(f"{warehouse}/load_summary")
     return loads.read_raw_or_empty(spark, warehouse, "raw_country_reference")
 
 

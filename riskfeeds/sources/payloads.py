@@ -27,20 +27,40 @@ def xml_parse(body: Column) -> Column:
     )
 
 
+_END = "~end~"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_PROLOG = r"^\s*(<\?xml[^>]*\?>)?(\s|<!--[\s\S]*?-->)*(<!DOCTYPE[^>\[]*(\[[^\]]*\])?\s*>)?(\s|<!--[\s\S]*?-->)*"
+_EPILOG = r"(\s|<!--((?!-->)[\s\S])*-->)*$"
+
+
 def json_parses(body: Column) -> Column:
     """The body is one complete JSON value with nothing after it.
 
-    The body is placed as the first element of a two-element array, ``[body,0]``, and
-    the array's length is counted by a streaming parse: a malformed body fails the
-    parse, trailing text either fails it or changes the count, and a body that closes
-    early ends the array before the second element. Repeated object keys are accepted,
-    and no document size limit applies.
+    The body is placed before a marker in an array, and the array must hold those two
+    elements: a malformed body fails the parse, and one that closes early or holds several
+    values leaves the marker out of second place. Repeated object keys are accepted.
     """
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2, F.lit(False))
+    both = F.from_json(F.concat(F.lit("["), body, F.lit(f',"{_END}"]')), "array<string>", _STRICT_JSON)
+    return F.coalesce((F.size(both) == 2) & (F.get(both, 1) == _END), F.lit(False))
 
 
 def xml_parses(body: Column) -> Column:
-    return body.isNotNull() & xml_parse(body)[schemas.CORRUPT_RECORD].isNull()
+    """The body is one XML element, after an optional declaration, document type and comments.
+
+    What is left is wrapped in an outer element and must parse, begin with the root's opening
+    tag and end with its closing tag; an RSS root must also be the only one.
+    """
+    root = F.regexp_replace(F.regexp_replace(body, _PROLOG, ""), _EPILOG, "")
+    name = F.regexp_extract(root, r"^<([^\s/>!?]+)", 1)
+    schema = f"rss array<string>, {schemas.CORRUPT_RECORD} string"
+    wrapped = F.from_xml(
+        F.concat(F.lit("<all>"), root, F.lit("</all>")), schema,
+        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT_RECORD},
+    )
+    closed = F.regexp_replace(root, r"\s+>$", ">").endswith(F.concat(F.lit("</"), name, F.lit(">"))) | root.rlike(r"^<[^<>]*/>$")
+    single = (name != "rss") | (F.size(wrapped["rss"]) == 1)
+    whole = (name != "") & closed & wrapped[schemas.CORRUPT_RECORD].isNull() & single
+    return F.coalesce(whole & xml_parse(body)[schemas.CORRUPT_RECORD].isNull(), F.lit(False))
 
 
 def body_parses(feed: Column, body: Column) -> Column:
