@@ -27,8 +27,8 @@ BLOCK, QUERIES = 20_000, 2000
 def nearest(x: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
     """Rows of ``x`` nearest to each row of ``x[queries]`` by cosine, without itself, in blocks."""
     found = []
-    for at in range(0, len(queries), 1000):
-        own = queries[at : at + 1000]
+    for at in range(0, len(queries), 250):
+        own = queries[at : at + 250]
         near = x[own] @ x.T
         near[np.arange(len(own)), own] = -np.inf
         found.append(np.argpartition(-near, k - 1, axis=1)[:, :k])
