@@ -36,7 +36,8 @@ def _cell(v):
     if isinstance(v, float):
         if math.isinf(v):
             return repr(v)
-        return str(int(v)) if v.is_integer() else repr(round(v, 6))
+        v = round(v, 6)
+        return str(int(v)) if v.is_integer() else repr(v)
     return str(v)
 
 
