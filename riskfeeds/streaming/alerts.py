@@ -11,6 +11,10 @@ NEW_ALERT_SCHEMA = schemas.struct(
     ("event_id", schemas.STRING), ("first_seen", schemas.DATE), ("alert_level", schemas.STRING),
     ("alert_severity_score", schemas.LONG),
 )
+#: One row per alert seen so far, with the latest day it was seen and the batch that emitted it, if any.
+STATE_SCHEMA = schemas.struct(
+    *((field.name, field.dataType) for field in NEW_ALERT_SCHEMA), ("last_seen", schemas.DATE), ("sent_in", schemas.LONG)
+)
 
 
 def staged_alerts(payloads: DataFrame) -> DataFrame:
@@ -21,63 +25,64 @@ def staged_alerts(payloads: DataFrame) -> DataFrame:
     )
 
 
-def first_sightings(batch: DataFrame) -> DataFrame:
-    """Per alert in a batch: its earliest day, and on that day the highest score, then
-    the smallest level text."""
-    best = batch.groupBy("event_id").agg(
-        F.min(F.struct("pipeline_date", (-F.col("alert_severity_score")).alias("neg"), "alert_level")).alias("m")
+def merged_sightings(sightings: DataFrame) -> DataFrame:
+    """One row per alert from rows of the state's columns. An emitted row stays as it was; else the
+    earliest day counts, and on that day the highest score, then the smallest level text."""
+    rank = F.struct(
+        F.col("sent_in").isNull().alias("waiting"), "first_seen", (-F.col("alert_severity_score")).alias("neg"), "alert_level"
+    )
+    best = sightings.groupBy("event_id").agg(
+        F.min(rank).alias("m"), F.max("last_seen").alias("last_seen"), F.max("sent_in").alias("sent_in")
     )
     return best.select(
-        "event_id",
-        F.col("m.pipeline_date").alias("first_seen"),
-        F.col("m.alert_level").alias("alert_level"),
-        (-F.col("m.neg")).cast("long").alias("alert_severity_score"),
+        "event_id", "m.first_seen", "m.alert_level", (-F.col("m.neg")).cast("long").alias("alert_severity_score"),
+        "last_seen", "sent_in",
     )
 
 
-DAY_SCHEMA = schemas.struct(("last_day", schemas.DATE))
+def _finished(spark: SparkSession, folder: str) -> list[int]:
+    """Batches whose output in ``folder`` was written to the end, in order."""
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{common.BATCH_COLUMN}=*/_SUCCESS")
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks) or []
+    return sorted(int(mark.getPath().getParent().getName().split("=")[1]) for mark in found)
 
 
-def _folders(base: str) -> tuple[str, str, str]:
-    return f"{base}/emitted", f"{base}/candidates", f"{base}/days"
+def _state(spark: SparkSession, base: str, batch_id: int) -> DataFrame:
+    """The state that a batch left, with the marks of a flush after it; empty before the first."""
+    if batch_id < 0:
+        return spark.createDataFrame([], STATE_SCHEMA)
+    kind = "flushed" if batch_id in _finished(spark, f"{base}/flushed") else "merged"
+    return spark.read.schema(STATE_SCHEMA).parquet(common.batch_folder(f"{base}/{kind}", batch_id))
 
 
-def _emit(spark: SparkSession, base: str, batch_id: int, horizon_open: bool) -> None:
-    """Writes the alerts that batch ``batch_id`` emits: alerts seen up to this batch, not
-    emitted by an earlier batch, whose first day is complete. A first day is complete
-    once a later feed day has been seen; ``horizon_open`` treats every day as complete
-    (the end of a run). Rewriting a batch's folder gives the same rows."""
-    emitted, candidates, days = _folders(base)
-    seen = common.earlier_batches(spark, candidates, NEW_ALERT_SCHEMA, batch_id + 1)
-    best = seen.groupBy("event_id").agg(
-        F.min(F.struct("first_seen", (-F.col("alert_severity_score")).alias("neg"), "alert_level")).alias("m")
-    ).select(
-        "event_id", F.col("m.first_seen").alias("first_seen"), F.col("m.alert_level").alias("alert_level"),
-        (-F.col("m.neg")).cast("long").alias("alert_severity_score"),
-    )
-    if not horizon_open:
-        last = common.earlier_batches(spark, days, DAY_SCHEMA, batch_id + 1).agg(F.max("last_day")).first()[0]
-        best = best.filter(F.col("first_seen") < F.lit(last)) if last is not None else best.limit(0)
-    sent = common.earlier_batches(spark, emitted, NEW_ALERT_SCHEMA, batch_id).select("event_id")
-    common.write_batch_output(best.join(sent, "event_id", "left_anti"), emitted, batch_id)
+def _last_batch(spark: SparkSession, base: str) -> int:
+    return max(_finished(spark, f"{base}/merged"), default=-1)
 
 
 def start_new_alerts(payloads: DataFrame, base: str, checkpoint: str):
-    """Remembers, per micro-batch, each alert's best first-day sighting and the latest
-    feed day, and emits alerts whose first day is complete and that no earlier batch
-    emitted. The stream arrives in feed-day order, so a first day split over several
-    batches is judged on all its rows. Call ``flush_new_alerts`` when a run ends."""
-    _, candidates, days = _folders(base)
+    """Merges each micro-batch into the state that the batch before it left, and emits the alerts
+    whose first day is complete: a later feed day has been seen. The stream arrives in feed-day
+    order, so a first day split over several batches is judged on all its rows. A batch
+    replayed after a restart rewrites its own state only. Call ``flush_new_alerts`` when a run ends."""
 
-    def emit(batch: DataFrame, batch_id: int) -> None:
+    def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        common.write_batch_output(first_sightings(batch), candidates, batch_id)
-        common.write_batch_output(batch.agg(F.max("pipeline_date").alias("last_day")), days, batch_id)
-        _emit(spark, base, batch_id, horizon_open=False)
+        seen = batch.select(
+            "event_id", F.col("pipeline_date").alias("first_seen"), "alert_level", "alert_severity_score",
+            F.col("pipeline_date").alias("last_seen"), F.lit(None).cast("long").alias("sent_in"),
+        )
+        merged = merged_sightings(_state(spark, base, batch_id - 1).unionByName(merged_sightings(seen))).persist()
+        try:
+            last_day = merged.agg(F.max("last_seen")).first()[0]
+            complete = F.col("sent_in").isNull() & (F.col("first_seen") < F.lit(last_day))
+            state = merged.withColumn("sent_in", F.when(complete, F.lit(batch_id).cast("long")).otherwise(F.col("sent_in")))
+            common.write_batch_output(state, f"{base}/merged", batch_id)
+        finally:
+            merged.unpersist()
 
     return (
         staged_alerts(payloads)
-        .writeStream.foreachBatch(emit)
+        .writeStream.foreachBatch(merge)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -85,18 +90,20 @@ def start_new_alerts(payloads: DataFrame, base: str, checkpoint: str):
 
 
 def flush_new_alerts(spark: SparkSession, base: str) -> None:
-    """At the end of a run, emits the alerts still waiting for their first day to close,
-    by rewriting the last batch's output with every day treated as complete. A later
-    run continues from the next batch and never repeats them."""
-    _, candidates, _ = _folders(base)
-    ids = common.earlier_batches(spark, candidates, NEW_ALERT_SCHEMA, 1 << 62).agg(F.max(common.BATCH_COLUMN)).first()[0]
-    if ids is not None:
-        _emit(spark, base, ids, horizon_open=True)
+    """At the end of a run, emits the alerts still waiting for their first day to close. The marked
+    state is written beside the last batch's own, so a stopped flush loses nothing, and a later
+    run goes on from it and never repeats an alert."""
+    last = _last_batch(spark, base)
+    if last < 0 or last in _finished(spark, f"{base}/flushed"):
+        return
+    state = _state(spark, base, last).withColumn("sent_in", F.coalesce("sent_in", F.lit(last).cast("long")))
+    common.write_batch_output(state, f"{base}/flushed", last)
 
 
 def emitted_alerts(spark: SparkSession, base: str) -> DataFrame:
-    emitted, _, _ = _folders(base)
-    return common.earlier_batches(spark, emitted, NEW_ALERT_SCHEMA, 1 << 62).select(*NEW_ALERT_SCHEMA.fieldNames())
+    """Every alert emitted so far."""
+    state = _state(spark, base, _last_batch(spark, base))
+    return state.filter(F.col("sent_in").isNotNull()).select(*NEW_ALERT_SCHEMA.fieldNames())
 
 
 def stream_new_alerts(spark: SparkSession, root: str) -> DataFrame:
