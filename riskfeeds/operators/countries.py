@@ -1,6 +1,6 @@
 """Country metadata and development indicators, and the tracked-country profiles."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskfeeds import catalogues, schemas
@@ -134,3 +134,24 @@ def country_profiles(watchlist: DataFrame, days: DataFrame, records: DataFrame,
         F.coalesce("borders", F.lit("")).alias("borders"),
         "latitude", "longitude", *INDICATOR_COLUMNS, "pipeline_date",
     )
+
+
+def country_versions(profiles: DataFrame, records: DataFrame) -> DataFrame:
+    """Every state of each country, with the days between which it held (``valid_to`` excluded, NULL
+    for the last).
+
+    Only days with a metadata record count, so placeholders start no version. A missing
+    indicator keeps its last known value. A value that changes and changes back gives
+    three versions.
+    """
+    key = ["country_code", "pipeline_date"]
+    by_day = Window.partitionBy("country_code").orderBy("pipeline_date")
+    known = profiles.join(records.select(*key), key, "left_semi").distinct()
+    for name in INDICATOR_COLUMNS:
+        known = known.withColumn(name, F.last(name, ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, 0)))
+    values = [name for name in PROFILE_COLUMNS if name not in key]
+    known = known.withColumn("_state", F.struct(*values))
+    changed = known.withColumn("_before", F.lag("_state").over(by_day)).filter(~F.col("_state").eqNullSafe(F.col("_before")))
+    return changed.select(
+        "country_code", *values, F.col("pipeline_date").alias("valid_from"), F.lead("pipeline_date").over(by_day).alias("valid_to")
+    )

@@ -157,6 +157,14 @@ def country_profiles(spark: SparkSession, root: str) -> DataFrame:
     return country_profile_rows(_payloads(spark, root), tables.country_watchlist(spark, root))
 
 
+def country_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every past state of each tracked country, written as a table."""
+    history = countries.country_versions(country_profiles(spark, root), last_country_record(spark, root))
+    folder = workspace.new_folder(spark, "country_history")
+    history.write.parquet(folder)
+    return spark.read.schema(history.schema).parquet(folder)
+
+
 def latest_metadata_day(payloads: DataFrame, watchlist: DataFrame):
     """The latest run day whose metadata response yields at least one tracked code, or None."""
     tracked = countries.keep_tracked(countries.country_metadata(payloads), watchlist)

@@ -190,26 +190,41 @@ def refresh_countries(spark: SparkSession, root: str, warehouse: str, day=None,
     whose metadata yields a tracked code) and overwrites the table. When no tracked code
     decodes, nothing is written and the previous snapshot stays. Returns the load's result, or
     None if nothing was written."""
-    payloads = _feeds(tables.payloads(spark, root), "countries")
-    watchlist = tables.country_watchlist(spark, root)
+    payloads = _on_days(_feeds(tables.payloads(spark, root), "countries"), [day] if day else None)
     quarantine(payloads, warehouse, DOMAIN_FEEDS["countries"])
-    if day is None:
-        day = latest_metadata_day(payloads, watchlist)
-    else:
-        tracked = countries.keep_tracked(countries.country_metadata(payloads.filter(F.col("pipeline_date") == F.lit(day))), watchlist)
-        if tracked.isEmpty():
-            day = None
+    return _write_snapshot(payloads, tables.country_watchlist(spark, root), warehouse, ingested_at)
+
+
+def _write_snapshot(payloads: DataFrame, watchlist: DataFrame, warehouse: str, ingested_at) -> LoadResult | None:
+    """Overwrites the snapshot with the profiles of the latest day of ``payloads`` that names a tracked country."""
+    day = latest_metadata_day(payloads, watchlist)
     if day is None:
         return None
     target = path(warehouse, "raw_country_reference")
     sinks.replace_snapshot(country_batch(payloads, watchlist, day, ingested_at), target)
-    snapshot = tables.read_raw(spark, warehouse, "raw_country_reference")
+    snapshot = tables.read_raw(payloads.sparkSession, warehouse, "raw_country_reference")
     return LoadResult("countries", target, sinks.day_counts(snapshot, "countries").collect())
 
 
-def run_days(spark: SparkSession, root: str) -> list:
-    """Every run day present in the landing table (a short list: one entry per day)."""
-    rows = tables.payloads(spark, root).select("pipeline_date").distinct().collect()
+def replay_country_refreshes(spark: SparkSession, root: str, warehouse: str, ingested_at=None) -> DataFrame:
+    """Runs the country refresh for every landed day of its feeds, oldest first. Reports for each run
+    whether a snapshot was written, its rows, and the day of the snapshot that then stands."""
+    payloads, watchlist = _feeds(tables.payloads(spark, root), "countries"), tables.country_watchlist(spark, root)
+    quarantine(payloads, warehouse, DOMAIN_FEEDS["countries"])
+    report, standing = [], None
+    for day in run_days(spark, root, DOMAIN_FEEDS["countries"]):
+        result = _write_snapshot(_on_days(payloads, [day]), watchlist, warehouse, ingested_at)
+        standing = day if result else standing
+        report.append((day, "success" if result else "no_data", sum(result.records_by_day().values()) if result else 0, standing))
+    return spark.createDataFrame(report, "pipeline_date date, status string, records bigint, snapshot_date date")
+
+
+def run_days(spark: SparkSession, root: str, feeds=None) -> list:
+    """Every run day present in the landing table, or on which one of ``feeds`` landed (a short
+    list: one entry per day)."""
+    landed_rows = tables.payloads(spark, root)
+    landed_rows = landed_rows.filter(F.col("feed").isin(*feeds)) if feeds else landed_rows
+    rows = landed_rows.select("pipeline_date").distinct().collect()
     return sorted(r[0] for r in rows if r[0] is not None)
 
 

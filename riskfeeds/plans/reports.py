@@ -6,7 +6,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskfeeds.operators import countries, graph, impact, quality, reports, sketches
+from riskfeeds.operators import countries, graph, impact, quality, reports, sketches, threats
 from riskfeeds.operators import conflict as conflict_ops
 from riskfeeds.plans import conflict, warehouse
 from riskfeeds.plans.feeds import latest_metadata_day
@@ -134,6 +134,12 @@ def conflict_days_to_rerun(spark: SparkSession, root: str) -> DataFrame:
     return quality.late_event_days(disruptions)
 
 
+def responses_to_refetch(spark: SparkSession, root: str) -> DataFrame:
+    return quality.response_gaps(
+        tables.payloads(spark, root), tables.series_catalogue(spark, root), tables.region_catalogue(spark, root)
+    )
+
+
 # Border graph --------------------------------------------------------------------------
 
 
@@ -169,3 +175,16 @@ def commodity_weather_exposure(spark: SparkSession, root: str) -> DataFrame:
 
 def fx_volatility_30d(spark: SparkSession, root: str) -> DataFrame:
     return reports.fx_volatility_30d(warehouse.stage_commodity_prices(spark, root))
+
+
+def region_threats(spark: SparkSession, root: str) -> DataFrame:
+    return threats.region_threats(
+        tables.region_catalogue(spark, root), _staged(spark, root), warehouse.stage_disaster_events(spark, root)
+    )
+
+
+def unusual_price_moves(spark: SparkSession, root: str) -> DataFrame:
+    return threats.unusual_price_moves(
+        price_daily_change(spark, root), _staged(spark, root), warehouse.stage_disaster_events(spark, root),
+        warehouse.stage_weather_data(spark, root),
+    )

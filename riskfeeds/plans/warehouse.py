@@ -102,6 +102,11 @@ def replace_country_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schemas.RAW_COUNTRY_REFERENCE).parquet(target)
 
 
+def replay_country_refreshes(spark: SparkSession, root: str) -> DataFrame:
+    """The report of one country refresh for each landed week, in order."""
+    return loads.replay_country_refreshes(spark, root, _fresh(spark, "replayed_countries"), FIXED)
+
+
 def refresh_daily(spark: SparkSession, root: str) -> DataFrame:
     return loads.refresh_daily_run(spark, root, _fresh(spark, "daily"), None, FIXED)
 
