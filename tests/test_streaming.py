@@ -14,7 +14,7 @@ from riskfeeds.sources import tables
 from riskfeeds.streaming import alerts, common
 from riskfeeds.streaming import conflict as conflict_streams
 from riskfeeds.streaming import prices as price_streams
-from tests.compare import canonical
+from tests.compare import canonical, rows_of
 
 
 def write_one_file(spark, df, path, order):
@@ -58,7 +58,7 @@ def test_staging_stream_restarts_to_the_batch_result(spark, data_dir, scratch):
     streamed = spark.read.parquet(sink)
     expected = conflict.staged_conflicts(spark, root)
     cols = expected.columns
-    assert canonical(streamed.select(*cols).toPandas(), cols) == canonical(expected.toPandas(), cols)
+    assert canonical(rows_of(streamed.select(*cols))) == canonical(rows_of(expected.select(*cols)))
 
 
 def test_daily_counts_drop_late_rows_and_count_ids_once(spark, scratch):
@@ -155,7 +155,7 @@ def test_price_stream_equals_the_batch_load(spark, data_dir, scratch):
     streamed = spark.read.schema(schemas.RAW_COMMODITY_PRICES).parquet(table)
     batch = loads.price_batch(tables.payloads(spark, root), catalogue, "2025-01-01 00:00:00")
     cols = batch.columns
-    assert canonical(streamed.toPandas(), cols) == canonical(batch.toPandas(), cols)
+    assert canonical(rows_of(streamed.select(*cols))) == canonical(rows_of(batch.select(*cols)))
     rejected = spark.read.parquet(rejects)
     assert rejected.count() == tables.payloads(spark, root).filter(
         F.col("feed").isin("fred", "fx") & (F.col("status").isNull() | (F.col("status") != 200))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from riskfeeds import schemas
 from riskfeeds.plans import loads
 from riskfeeds.sources import landing, tables
-from tests.compare import canonical
+from tests.compare import canonical, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -78,7 +78,7 @@ def test_landing_files_round_trip(spark, data_dir, tmp_path):
     got = landing.read_response_files(spark, str(folder))
     cols = schemas.PAYLOADS.fieldNames()
     expected = spark.createDataFrame(rows, schemas.PAYLOADS)
-    assert canonical(got.toPandas(), cols) == canonical(expected.toPandas(), cols)
+    assert canonical(rows_of(got.select(*cols))) == canonical(rows_of(expected.select(*cols)))
 
 
 def test_refresh_daily_reports_every_domain_and_day(spark, data_dir, tmp_path):
