@@ -46,3 +46,21 @@ def test_rolling_counts_fill_gaps_with_zeros(spark):
     assert rus[d(2024, 1, 7)] == (0, 2) and rus[d(2024, 1, 8)] == (0, 1) and rus[d(2024, 1, 9)] == (0, 1)
     empty = reports.hotspot_rolling_7d(staged.limit(0), hotspots.filter(F.lit(False)), d(1970, 1, 1), d(1970, 1, 1))
     assert empty.count() == 0
+
+
+def test_disaster_reports_count_repeats_and_distinct_alerts(spark):
+    d = [datetime.date(2024, 1, i) for i in (1, 2, 4)]
+    rows = [
+        ("gdacs", "k", d[0], 200, _alert_feed([("A", "green"), ("A", "green"), ("B", " Red "), ("UNKNOWN", "Red")])),
+        ("gdacs", "k", d[1], 200, _alert_feed([("A", "Orange")])),
+        ("gdacs", "k", d[2], 200, _alert_feed([("A", "Green")])),
+        ("usgs", "k", fx.RUN_DAY, 200, fx.USGS),
+    ]
+    staged = staging.stage_disasters(audit.stamp(disasters.disaster_rows(fx.landed(spark, rows))))
+    assert sorted(tuple(r) for r in reports.disaster_alert_lifecycle(staged).collect()) == [
+        ("A", d[0], d[2], 3, 2), ("B", d[0], d[0], 1, 3),
+    ]
+    assert sorted(tuple(r) for r in reports.disaster_daily_summary(staged).collect()) == [
+        (d[0], "GDACS", "GREEN", 2, 1), (d[0], "GDACS", "RED", 2, 2), (d[1], "GDACS", "ORANGE", 1, 1),
+        (d[2], "GDACS", "GREEN", 1, 1), (fx.RUN_DAY, "USGS", "YELLOW", 1, 1),
+    ]

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskfeeds import schemas
-from riskfeeds.plans import loads
+from riskfeeds.plans import loads, warehouse
 from riskfeeds.sources import landing, tables
 from tests.compare import canonical, rows_of
 
@@ -37,6 +37,18 @@ def test_summaries_match_written_rows(spark, built):
         assert all(r["records"] > 0 for r in result.summary)
 
 
+def test_every_row_carries_the_stamp_of_its_load(spark, built):
+    root, folder, _ = built
+    report = warehouse.stamp_audit_columns(spark, root).withColumn("ingested_at", F.col("ingested_at").cast("string")).collect()
+    assert {row.ingested_at for row in report} == {"2025-01-01 00:00:00"}
+    expected = {}
+    for name in loads.DOMAIN_TABLES.values():
+        for row in tables.read_raw(spark, folder, name).select("pipeline_date", "ingested_at").toPandas().itertuples():
+            assert str(row.ingested_at) == "2025-01-01 00:00:00"
+            expected[name, row.pipeline_date] = expected.get((name, row.pipeline_date), 0) + 1
+    assert {(row.table_name, row.pipeline_date): row.rows for row in report} == expected
+
+
 def test_views_see_rows_appended_later(spark, built, tmp_path):
     root, warehouse, _ = built
     copy = str(tmp_path / "wh")
@@ -46,7 +58,8 @@ def test_views_see_rows_appended_later(spark, built, tmp_path):
         ).parquet(tables.raw_table_path(copy, name))
     loads.publish_views(spark, copy)
     before = spark.table("stg_weather_data").count()
-    loads.load_domain(spark, root, copy, "weather", None, "2025-01-01 00:00:00")
+    again = loads.load_domain(spark, root, copy, "weather", None, "2025-01-01 00:00:00")
+    assert again.records_by_day() == built[2]["weather"].records_by_day()  # the appended rows only
     assert spark.table("stg_weather_data").count() == 2 * before
 
 
