@@ -106,9 +106,10 @@ class ItemIndex:
             at += bits[step][words]
 
     def meetings(self, text: np.ndarray) -> np.ndarray:
-        """(item, place in ``text`` where it would begin), each once and in order, of all windows that meet
-        an item. ``text`` ends with as many zeros as a walk has steps."""
-        met = [np.zeros((0, 2), np.int64)]
+        """(item, place in ``text`` where it would begin, place of the window), each once and in order, of all
+        windows that meet an item. An item whose first words are missing would begin before its document.
+        ``text`` ends with as many zeros as a walk has steps."""
+        met = [np.zeros((0, 3), np.int64)]
         known = np.flatnonzero(text)
         for levels, entries, repeat in zip(self.levels, self.entries, range(REPEATS)):
             first = np.full(len(self.vocabulary) + 1, -1)
@@ -123,7 +124,7 @@ class ItemIndex:
                 found = np.minimum(np.searchsorted(level, keys), len(level) - 1)
                 going = np.flatnonzero(level[found] == keys)
                 begins, codes = begins[going], found[going]
-            met += [entries[code] * [1, -1] + [0, begin] for begin, code in zip(begins.tolist(), codes.tolist())]
+            met += [entries[code][:, [0, 1, 1]] * [1, -1, 0] + [0, begin, begin] for begin, code in zip(begins.tolist(), codes.tolist())]
         return np.unique(np.concatenate(met), axis=0)
 
     def leaks(self, texts: list[str | None], similarity: float) -> list[list[dict]]:
@@ -137,10 +138,11 @@ class ItemIndex:
         padding = np.zeros(STEPS, np.int64)
         best: list[dict[int, tuple[int, int, int]]] = [{} for _ in texts]
         last = (-1, -1, 0)
-        for item, begin in self.meetings(np.concatenate([part for own in words for part in (own, padding)])).tolist():
+        met = self.meetings(np.concatenate([part for own in words for part in (own, padding)]))
+        met[:, 2] = np.searchsorted(ends, met[:, 2], "right")
+        for item, doc, begin in np.unique(met[:, [0, 2, 1]], axis=0).tolist():
             own = self.items[item]
             spare = int(len(own) * (1 - similarity) + 1e-9)
-            doc = int(np.searchsorted(ends, max(begin, 0), "right"))
             if (doc, item) == last[:2] and begin - last[2] <= spare // 2:
                 continue  # the stretch searched below holds this place too
             last = (doc, item, begin)
