@@ -144,33 +144,52 @@ def _and_last(batches):
     yield None
 
 
-def duplicate_groups(docs: DataFrame, folder: str, words: int = 4, bits: int = 4) -> DataFrame:
-    """One row for each row of ``docs`` (doc_id, text): doc_id, fingerprint (signed), and
-    component_id, the smallest doc_id that links of ``bits`` bits or fewer lead to.
-
-    Texts with one fingerprint are one class from the start, so only different fingerprints
-    are compared. Null texts count as empty: their fingerprint is zero, linked like any other.
-    Rows without doc_id keep a null component unless a row with an id is linked to them.
-    ``folder`` is a new folder for tables of fingerprints.
-    """
+def _simhash(words: int):
     @F.pandas_udf("bigint")
     def simhash(text: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(one, words) for one in text], dtype="int64")
 
-    prints = written(docs.select("doc_id", simhash("text").alias("fingerprint")), os.path.join(folder, "fingerprints"))
-    classes = written(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id")), os.path.join(folder, "classes"))
+    return simhash("text")
+
+
+def _components(prints: DataFrame, folder: str, bits: int) -> DataFrame:
+    """(fingerprint, component_id) of every fingerprint in ``prints`` (id, fingerprint): the smallest id
+    that links lead to."""
+    classes = written(prints.groupBy("fingerprint").agg(F.min("id").alias("id")), os.path.join(folder, "classes"))
     known = classes.filter(F.col("id").isNotNull())
     edges = written(linked_fingerprints(known, bits), os.path.join(folder, "links"))
     both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     nodes = both.select(F.col("src").alias("node")).distinct()
     found = connected_components(nodes, both).select(F.col("node").alias("id"), "component_id")
-    named = classes.join(found, "id", "left").select("fingerprint", F.coalesce("component_id", "id").alias("component_id"))
+    return classes.join(found, "id", "left").select("fingerprint", F.coalesce("component_id", "id").alias("component_id"))
+
+
+def duplicate_groups(docs: DataFrame, folder: str, words: int = 4, bits: int = 4) -> DataFrame:
+    """One row for each row of ``docs`` (doc_id, text): doc_id, fingerprint (signed), and
+    component_id, the smallest doc_id that links of ``bits`` bits or fewer lead to.
+
+    Texts with one fingerprint are one class from the start, so only different fingerprints
+    are compared. Null texts count as empty: their fingerprint is zero, linked like any other.
+    Rows without doc_id keep a null component unless a row with an id is linked to them.
+    ``folder`` is a new folder for tables of fingerprints.
+    """
+    prints = written(docs.select("doc_id", _simhash(words).alias("fingerprint")), os.path.join(folder, "fingerprints"))
+    named = _components(prints.select(F.col("doc_id").alias("id"), "fingerprint"), folder, bits)
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, folder: str, words: int = 4, bits: int = 4) -> DataFrame:
-    """``docs`` with one document of each group: that of the smallest doc_id. Of repeated rows
-    with that id one stays; rows without doc_id are all kept."""
-    groups = duplicate_groups(docs, folder, words, bits)
-    dropped = groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one row of each group: that of the smallest doc_id, or one without doc_id where
+    the group has no other. Of repeated rows with that id one stays. ``folder`` is a new folder; the
+    rows are written there with a number each, which tells repeats apart."""
+    numbered = docs.select(
+        F.struct("*").alias("doc"), _simhash(words).alias("fingerprint"), F.xxhash64("text").alias("hash"),
+        F.monotonically_increasing_id().alias("id"),
+    )
+    rows = written(numbered, os.path.join(folder, "rows"))
+    named = _components(rows.select("id", "fingerprint"), folder, bits)
+    order = F.struct(F.col("doc.doc_id").isNull(), "doc.doc_id", "hash", "id")
+    placed = rows.select("id", "fingerprint", order.alias("order")).join(named, "fingerprint")
+    first = placed.groupBy("component_id").agg(F.min("order").getField("id").alias("first"), F.count("*").alias("n")).filter("n > 1")
+    dropped = placed.join(first, "component_id").filter(F.col("id") != F.col("first")).select("id")
+    return rows.join(dropped, "id", "left_anti").select("doc.*")

@@ -51,10 +51,19 @@ def test_fingerprints_and_groups(spark, scratch):
     assert len(got) == len(rows)
     assert {(r.doc_id, r.fingerprint % 2**64, r.component_id) for r in got} == {(d, prints[d], expected[d]) for d in prints}
     kept = simhash_pivots.keep_one_of_each(docs, f"{scratch}/b")
-    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(expected.values())
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == sorted(set(expected.values()))
     assert simhash_pivots.duplicate_groups(docs.limit(0), f"{scratch}/c").count() == 0
 
 
+def test_one_row_of_each_group_stays(spark, scratch):
+    text = " ".join(f"word{k}" for k in range(300))
+    rows = [(4, text), (3, text), (3, text), (3, text + " more"), (None, text), (None, "alone"), (None, "alone"), (5, "other"), (5, "other")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumns({"id": F.lit("clash"), "fingerprint": F.lit("clash")})
+    kept = simhash_pivots.keep_one_of_each(docs.repartition(3), scratch)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text[:5]) for r in kept.collect()) == [(0, "alone"), (3, "word0"), (5, "other")]
+
+
 @pytest.mark.parametrize("block", [4096, 8])
 def test_links_connect_all_close_fingerprints(spark, block):
     rng = random.Random(5)
