@@ -5,9 +5,13 @@ non-negative unbiased risk (Kiryo et al., 2017): with prior p, the share of good
 unlabelled, the loss of calling unlabelled text bad, less p times that of calling trusted text
 bad, estimates the loss on bad text. Training stops following that estimate where it falls
 below zero, which is where it would start to overfit.
+
+Labels may hold another share of good text than the corpus. Its own share is estimated as by Garg
+et al. (2021): bad text scores low, so above a high enough cut the corpus is as dense as the trusted
+text, times that share. The scores of all documents give the estimate and the cut-off.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -19,6 +23,8 @@ from pyspark.sql.types import ArrayType, FloatType
 MARKS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~\n "
 #: Most documents of each kind, trusted and unlabelled, that a model is fitted on.
 SAMPLE = 6000
+#: Scores are counted in so many bins for each unit of log odds.
+BINS = 100
 
 
 def features(text: str | None) -> np.ndarray:
@@ -45,15 +51,24 @@ class QualityModel:
     spread: np.ndarray
     layers: tuple[np.ndarray, ...]
 
-    def score(self, x: np.ndarray) -> np.ndarray:
+    def log_odds(self, x: np.ndarray) -> np.ndarray:
         w1, b1, w2, b2 = self.layers
         x = np.clip((x - self.mean) / self.spread, -8, 8)
-        return 1 / (1 + np.exp(-np.clip(np.maximum(x @ w1 + b1, 0) @ w2 + b2, -30, 30)))
+        return np.clip(np.maximum(x @ w1 + b1, 0) @ w2 + b2, -30, 30)
+
+    def score(self, x: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-self.log_odds(x)))
+
+    def bins(self, x: np.ndarray) -> np.ndarray:
+        return np.floor(self.log_odds(x) * BINS).astype(np.int64)
+
+    def cut_at(self, log_odds: float) -> "QualityModel":
+        """The same model with ``log_odds`` scored 0.5."""
+        return replace(self, layers=(*self.layers[:3], self.layers[3] - log_odds))
 
 
 def fit(trusted: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 1500, hidden: int = 24, seed: int = 1) -> QualityModel:
-    """Minimises the non-negative risk with logistic loss by Adam. Afterwards the last bias is set so
-    that the share of unlabelled documents scored 0.5 or more is ``prior``."""
+    """Minimises the non-negative risk with logistic loss by Adam."""
     rng = np.random.default_rng(seed)
     mean, spread = unlabelled.mean(0), unlabelled.std(0) + 1e-3
     p, u = (np.clip((x - mean) / spread, -8, 8).astype(np.float64) for x in (trusted, unlabelled))
@@ -83,10 +98,23 @@ def fit(trusted: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int =
             first[k] = 0.9 * first[k] + 0.1 * g
             second[k] = 0.999 * second[k] + 0.001 * g * g
             layers[k] = layers[k] - 0.005 * (first[k] / (1 - 0.9**step)) / ((second[k] / (1 - 0.999**step)) ** 0.5 + 1e-8)
-    layers[3] = layers[3] - np.quantile(forward(u)[1], 1 - min(max(prior, 0.0), 1.0))
     return QualityModel(mean, spread, tuple(layers))
 
 
+def share_and_cut(bins: np.ndarray, trusted: np.ndarray, every: np.ndarray) -> tuple[float, float]:
+    """The share of good text among all documents, and the log odds that part good from bad with the
+    fewest errors. ``trusted`` and ``every`` count documents by score bin, in ascending order."""
+    good, passed = (np.cumsum(counts[::-1]) / counts.sum() for counts in (trusted, every))
+    # Few documents above a cut say little: the bound allows for chance in both shares.
+    chance = sum((np.log(40) / 2 / counts.sum()) ** 0.5 for counts in (trusted, every))
+    best = np.argmin((passed + chance) / np.maximum(good, 1e-12))
+    share = min(1.0, float(passed[best] / good[best]))
+    # Good text rejected, share * (1 - good), and bad text kept, passed - share * good.
+    cut = int(np.argmin(passed - 2 * share * good))
+    down = bins[::-1]
+    return share, float(down[cut] + (down[cut + 1] + 1 if cut + 1 < len(down) else down[cut])) / 2 / BINS
+
+
 @F.pandas_udf(ArrayType(FloatType()))
 def _features(text: pd.Series) -> pd.Series:
     return pd.Series([features(one) for one in text], dtype=object)
@@ -99,19 +127,47 @@ def sampled_features(docs: DataFrame, ids: DataFrame, sample: int) -> np.ndarray
     return np.stack(rows["x"].to_numpy()) if len(rows) else np.zeros((0, len(features(""))), np.float32)
 
 
+def counts_by_score(docs: DataFrame, good: DataFrame, model: QualityModel) -> tuple[np.ndarray, ...]:
+    """Score bins in ascending order, and how many documents of ``good`` and of all lie in each."""
+
+    @F.pandas_udf("bigint")
+    def bins(texts: pd.Series) -> pd.Series:
+        return pd.Series(model.bins(np.stack([features(one) for one in texts])) if len(texts) else [], dtype="int64")
+
+    named = good.select("doc_id").distinct().withColumn("good", F.lit(1))
+    scored = docs.select("doc_id", bins("text").alias("bin")).join(named, "doc_id", "left")
+    counts = scored.groupBy("bin").agg(F.count("good").alias("good"), F.count("*").alias("every")).toPandas().sort_values("bin")
+    return tuple(counts[name].to_numpy() for name in ("bin", "good", "every"))
+
+
 def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityModel | None:
     """A model from ``labels`` (doc_id, quality) over ``docs`` (doc_id, text); None if no document has
     quality 1.
 
-    At most ``sample`` trusted documents (quality 1) and as many of all documents take part,
-    chosen by a hash of their ids. The prior is the share of quality 1 among all labels.
+    The network is fitted on at most ``sample`` trusted documents (quality 1) and as many of all
+    documents, chosen by a hash of their ids. The share of quality 1 among the labels only starts the
+    estimate of the prior. The cut-off comes from the scores of all documents, held against those of
+    the half of the trusted ones that the network hasn't seen.
     """
     known = labels.filter(F.col("quality").isNotNull())
     prior = known.agg(F.avg(F.col("quality").cast("double"))).first()[0]
     if not prior:
         return None
-    trusted = sampled_features(docs, known.filter("quality = 1"), sample)
-    return fit(trusted, sampled_features(docs, docs, sample), prior) if len(trusted) else None
+    good = known.filter("quality = 1")
+    seen, unseen = (good.filter(F.pmod(F.xxhash64("doc_id"), F.lit(2)) == half) for half in (0, 1))
+    trusted, held = (sampled_features(docs, own, sample) for own in (seen, unseen))
+    if not len(trusted) or not len(held):  # too few to part
+        trusted = held = np.concatenate([trusted, held])
+        unseen = good
+    if not len(trusted):
+        return None
+    unlabelled = sampled_features(docs, docs, sample)
+    first = fit(trusted, unlabelled, prior)
+    found = [first.bins(x) for x in (held, unlabelled)]
+    bins = np.unique(np.concatenate(found))
+    prior, _ = share_and_cut(bins, *(np.bincount(np.searchsorted(bins, own), minlength=len(bins)) for own in found))
+    model = fit(trusted, unlabelled, prior)
+    return model.cut_at(share_and_cut(*counts_by_score(docs, unseen, model))[1])
 
 
 def quality(text: Column, model: QualityModel | None) -> Column:
