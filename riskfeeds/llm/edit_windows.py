@@ -1,14 +1,11 @@
-"""Benchmark passages in documents, edits included, by embedding edit distance into Hamming distance.
+"""Benchmark passages in documents, edits included; none within the allowed edits is missed.
 
-The embedding (Chakraborty, Goldenberg and Koucky, 2016) walks through a text: at each step it
-writes the current word, then random bits chosen by the step and the word say whether to move
-on. Two texts walked with the same bits stay together after an insertion or deletion with fair
-chance, so few edits give few differing steps. Texts that agree in a sample of the steps meet
-(locality-sensitive hashing); every meeting is then checked by exact edit distance.
+An item that may differ by k edits is cut into k + 1 parts. Each edit touches one part at most, so
+every passage within k edits holds some part unchanged. All places of all parts are looked up in the
+documents, and each is then checked by exact edit distance.
 
-A passage can begin at any word of a document, so each word begins a window, and each item is
-entered from several of its words on. The walks of all windows are advanced together and a window
-is dropped at the first sampled step that no item shares; nearly all go after one or two.
+The parts form a tree of words. Every word of a document begins a window, the windows go down the
+tree together, and each is dropped at the first word that no part goes on with.
 """
 
 import re
@@ -20,15 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"[^\W_]+")
-#: Repetitions of the embedding, steps of each walk, and how many of them are sampled.
-REPEATS, STEPS, SAMPLED = 6, 16, 8
-#: An item is entered from every so many words on.
-ANCHOR_EVERY = 3
 #: Items of fewer words are too short to tell.
 LEAST_WORDS = 8
 #: Items that are searched for in one pass over the documents.
 ITEMS_A_PASS = 20_000
-#: Texts whose windows are walked together.
+#: Texts whose windows are looked up together.
 TEXTS_AT_ONCE = 500
 LEAKS = "array<struct<item_id:bigint,start:int,end:int,edits:int>>"
 
@@ -52,140 +45,121 @@ def edit_distance(item: np.ndarray, words: np.ndarray) -> tuple[int, int, int]:
 
 @dataclass
 class ItemIndex:
-    """Items prepared for the search: word numbers, item texts, and the walks' sampled steps."""
+    """Items prepared for the search: word numbers, item ids and texts, the edits each may have, and the
+    tree of their parts. A level has the sorted keys (code of the words before, next word), the parts
+    that end there (item, place in it) in order of their codes, and where those of each code begin."""
 
     vocabulary: dict[str, int]
-    items: dict[int, np.ndarray]
-    bits: np.ndarray
-    sampled: np.ndarray
-    levels: list[list[np.ndarray]]
-    entries: list[list[np.ndarray]]
-    distinct: dict[int, set[int]]
+    ids: list[int]
+    items: list[np.ndarray]
+    spare: list[int]
+    levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
 
     @classmethod
-    def build(cls, items: list[tuple[int, str | None]]) -> "ItemIndex":
+    def build(cls, items: list[tuple[int, str | None]], similarity: float = 0.8) -> "ItemIndex":
         vocabulary: dict[str, int] = {}
-        known = {}
+        index = cls(vocabulary, [], [], [], [])
+        parts, places = [], []
         for item, text in items:
             words = WORD.findall((text or "").lower())
-            if len(words) >= LEAST_WORDS:
-                known[item] = np.array([vocabulary.setdefault(w, len(vocabulary) + 1) for w in words], np.int64)
-        rng = np.random.default_rng(7)
-        bits = rng.integers(0, 2, (REPEATS, STEPS, len(vocabulary) + 1), dtype=np.int8)
-        sampled = np.stack([np.sort(np.append(0, 1 + rng.permutation(STEPS - 1)[: SAMPLED - 1])) for _ in range(REPEATS)])
-        index = cls(vocabulary, known, bits, sampled, [], [], {item: set(words.tolist()) for item, words in known.items()})
-        starts = [(item, at) for item, words in known.items() for at in range(0, len(words), ANCHOR_EVERY)]
-        text = np.concatenate([np.zeros(0, np.int64), *(np.append(words, [0] * STEPS) for words in known.values())])
-        offset = dict(zip(known, np.cumsum([0, *(len(words) + STEPS for words in known.values())])))
-        begins = np.array([offset[item] + at for item, at in starts], np.int64)
-        for repeat in range(REPEATS):
-            codes, levels = np.zeros(len(begins), np.int64), []
-            inside = np.all([words > 0 for words in index.walk(repeat, text, begins)], axis=0)
-            begins_in, codes = begins[inside], codes[inside]  # walks that leave the item say nothing
-            for words in index.walk(repeat, text, begins_in):
-                keys = codes * (len(vocabulary) + 1) + words
-                level, codes = np.unique(keys, return_inverse=True)
-                levels.append(level)
-            entries: list[list[tuple[int, int]]] = [[] for _ in range(int(codes.max(initial=-1)) + 1)]
-            for code, k in zip(codes.tolist(), np.flatnonzero(inside).tolist()):
-                entries[code].append(starts[k])
-            index.levels.append(levels)
-            index.entries.append([np.array(own, np.int64) for own in entries])
+            if len(words) < LEAST_WORDS:
+                continue
+            own = np.array([vocabulary.setdefault(w, len(vocabulary) + 1) for w in words], np.int64)
+            spare = int(len(own) * (1 - similarity) + 1e-9)
+            edges = np.linspace(0, len(own), spare + 2).astype(int).tolist()
+            parts += [own[a:b] for a, b in zip(edges, edges[1:])]
+            places += [(len(index.items), a) for a in edges[:-1]]
+            index.ids.append(item)
+            index.items.append(own)
+            index.spare.append(spare)
+        sizes, place = np.array([len(part) for part in parts], np.int64), np.array(places, np.int64).reshape(-1, 2)
+        begins = np.cumsum(sizes) - sizes
+        words, codes = np.concatenate([np.zeros(0, np.int64), *parts]), np.zeros(len(parts), np.int64)
+        for depth in range(int(sizes.max(initial=0))):
+            on = np.flatnonzero(sizes > depth)
+            level, codes[on] = np.unique(codes[on] * (len(vocabulary) + 1) + words[begins[on] + depth], return_inverse=True)
+            ended = np.flatnonzero(sizes == depth + 1)
+            ended = ended[np.argsort(codes[ended], kind="stable")]
+            index.levels.append((level, place[ended], np.searchsorted(codes[ended], np.arange(len(level) + 1))))
         return index
 
-    def walk(self, repeat: int, text: np.ndarray, at: np.ndarray):
-        """The words at the sampled steps of walks that begin at ``at``. A caller that sends back which
-        walks go on ends the others."""
-        bits, at = self.bits[repeat], at.copy()
-        for step in range(int(self.sampled[repeat][-1]) + 1):
-            words = text[at]
-            if step in self.sampled[repeat]:
-                going = yield words
-                if going is not None:
-                    at, words = at[going], words[going]
-            at += bits[step][words]
-
     def meetings(self, text: np.ndarray) -> np.ndarray:
-        """(item, place in ``text`` where it would begin, place of the window), each once and in order, of all
-        windows that meet an item. An item whose first words are missing would begin before its document.
-        ``text`` ends with as many zeros as a walk has steps."""
+        """(item, place in ``text`` where it would begin, place of the part) of all parts found. An item
+        whose first words are missing would begin before its document. A zero follows each document."""
         met = [np.zeros((0, 3), np.int64)]
-        known = np.flatnonzero(text)
-        for levels, entries, repeat in zip(self.levels, self.entries, range(REPEATS)):
-            first = np.full(len(self.vocabulary) + 1, -1)
-            first[levels[0]] = np.arange(len(levels[0]))
-            begins = known[first[text[known]] >= 0]
-            codes = first[text[begins]]
-            walk = self.walk(repeat, text, begins)
-            next(walk)
-            going = np.arange(len(begins))
-            for level in levels[1:]:
-                keys = codes * (len(self.vocabulary) + 1) + walk.send(going)
+        first = np.full(len(self.vocabulary) + 1, -1)
+        first[self.levels[0][0]] = np.arange(len(self.levels[0][0]))
+        codes = first[text]
+        begins = np.flatnonzero(codes >= 0)
+        codes = codes[begins]
+        for depth, (level, parts, bounds) in enumerate(self.levels):
+            if depth:
+                keys = codes * (len(self.vocabulary) + 1) + text[begins + depth]
                 found = np.minimum(np.searchsorted(level, keys), len(level) - 1)
-                going = np.flatnonzero(level[found] == keys)
+                going = level[found] == keys
                 begins, codes = begins[going], found[going]
-            met += [entries[code][:, [0, 1, 1]] * [1, -1, 0] + [0, begin, begin] for begin, code in zip(begins.tolist(), codes.tolist())]
-        return np.unique(np.concatenate(met), axis=0)
+            n = bounds[codes + 1] - bounds[codes]
+            at = np.repeat(begins, n)
+            item, place = parts[np.repeat(bounds[codes] - np.cumsum(n) + n, n) + np.arange(len(at))].T
+            met.append(np.stack([item, at - place, at], axis=1))
+        return np.concatenate(met)
 
-    def leaks(self, texts: list[str | None], similarity: float) -> list[list[dict]]:
+    def leaks(self, texts: list[str | None]) -> list[list[dict]]:
         """For each text, the items within the allowed edits, each at its best place."""
         if not self.items:
             return [[] for _ in texts]
         number = self.vocabulary.get
         low = [(one or "").lower() for one in texts]
         words = [np.array([number(w, 0) for w in WORD.findall(one)], np.int64) for one in low]
-        ends = np.cumsum([len(own) + STEPS for own in words])
-        padding = np.zeros(STEPS, np.int64)
+        ends = np.cumsum([len(own) + 1 for own in words])
         best: list[dict[int, tuple[int, int, int]]] = [{} for _ in texts]
         last = (-1, -1, 0)
-        met = self.meetings(np.concatenate([part for own in words for part in (own, padding)]))
+        met = self.meetings(np.concatenate([part for own in words for part in (own, [0])]))
         met[:, 2] = np.searchsorted(ends, met[:, 2], "right")
         for item, doc, begin in np.unique(met[:, [0, 2, 1]], axis=0).tolist():
-            own = self.items[item]
-            spare = int(len(own) * (1 - similarity) + 1e-9)
+            own, spare = self.items[item], self.spare[item]
             if (doc, item) == last[:2] and begin - last[2] <= spare // 2:
                 continue  # the stretch searched below holds this place too
             last = (doc, item, begin)
-            begin -= int(ends[doc]) - len(words[doc]) - STEPS
+            begin -= int(ends[doc]) - len(words[doc]) - 1
             at = max(0, begin - 2 * spare)
             near = words[doc][at : max(0, begin + len(own) + 2 * spare)]
-            if len(self.distinct[item].difference(near.tolist())) > spare:
+            if np.isin(own, near, invert=True).sum() > spare:
                 continue  # each of the missing words takes an edit
             edits, a, b = edit_distance(own, near)
             if edits <= spare and (item not in best[doc] or edits < best[doc][item][0]):
                 best[doc][item] = (edits, at + a, at + b)
         return [self._placed(one, own) for one, own in zip(low, best)]
 
-    @staticmethod
-    def _placed(text: str, best: dict[int, tuple[int, int, int]]) -> list[dict]:
+    def _placed(self, text: str, best: dict[int, tuple[int, int, int]]) -> list[dict]:
         places = [m.span() for m in WORD.finditer(text)] if best else []
         return [
-            {"item_id": item, "start": places[a][0], "end": places[b - 1][1], "edits": edits}
+            {"item_id": self.ids[item], "start": places[a][0], "end": places[b - 1][1], "edits": edits}
             for item, (edits, a, b) in sorted(best.items())
         ]
 
 
-def indexes(benchmark: DataFrame) -> list[ItemIndex]:
+def indexes(benchmark: DataFrame, similarity: float) -> list[ItemIndex]:
     """The items of ``benchmark`` (item_id, text), at most ``ITEMS_A_PASS`` in each index. Rows without
     item_id, empty texts and items of fewer than ``LEAST_WORDS`` words are left out."""
     found, part = [], []
     for row in benchmark.select("item_id", "text").filter("item_id IS NOT NULL").distinct().toLocalIterator():
         part.append(tuple(row))
         if len(part) == ITEMS_A_PASS:
-            found.append(ItemIndex.build(part))
+            found.append(ItemIndex.build(part, similarity))
             part = []
-    return [*found, ItemIndex.build(part)] if part or not found else found
+    return [*found, ItemIndex.build(part, similarity)] if part or not found else found
 
 
-def leaks(text: Column, index: ItemIndex, similarity: float = 0.8) -> Column:
+def leaks(text: Column, index: ItemIndex) -> Column:
     """The benchmark items in each text: item_id, start and end (in characters), and the number of word
-    edits. An item of n words may differ by n * (1 - similarity) edits. None for null and empty texts."""
+    edits. None for null and empty texts."""
 
     @F.pandas_udf(LEAKS)
     def find(texts: pd.Series) -> pd.Series:
         found = []
         for at in range(0, len(texts), TEXTS_AT_ONCE):
-            found += index.leaks(texts.iloc[at : at + TEXTS_AT_ONCE].tolist(), similarity)
+            found += index.leaks(texts.iloc[at : at + TEXTS_AT_ONCE].tolist())
         return pd.Series(found, dtype=object)
 
     return find(text)
@@ -193,8 +167,8 @@ def leaks(text: Column, index: ItemIndex, similarity: float = 0.8) -> Column:
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
     """doc_id, item_id, start, end and edits of every benchmark item in every text of ``docs``; documents
-    without any have no row."""
-    parts = [docs.select("doc_id", F.explode(leaks(F.col("text"), index, similarity)).alias("leak")) for index in indexes(benchmark)]
+    without any have no row. An item of n words may differ by n * (1 - similarity) edits."""
+    parts = [docs.select("doc_id", F.explode(leaks(F.col("text"), index)).alias("leak")) for index in indexes(benchmark, similarity)]
     found = parts[0]
     for part in parts[1:]:
         found = found.unionByName(part)
@@ -203,6 +177,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``docs`` without those that hold a benchmark item."""
-    for index in indexes(benchmark):
-        docs = docs.filter(F.size(leaks(F.col("text"), index, similarity)) == 0)
+    for index in indexes(benchmark, similarity):
+        docs = docs.filter(F.size(leaks(F.col("text"), index)) == 0)
     return docs
