@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"[^\W_]+")
-#: Items of fewer words are too short to tell.
+#: Items of fewer words are found as they are only: an edit would leave too little to tell them by.
 LEAST_WORDS = 8
 #: Items that are searched for in one pass over the documents.
 ITEMS_A_PASS = 20_000
@@ -50,22 +50,21 @@ class ItemIndex:
     that end there (item, place in it) in order of their codes, and where those of each code begin."""
 
     vocabulary: dict[str, int]
-    ids: list[int]
+    ids: list[int | None]
     items: list[np.ndarray]
     spare: list[int]
     levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
 
     @classmethod
-    def build(cls, items: list[tuple[int, str | None]], similarity: float = 0.8) -> "ItemIndex":
+    def build(cls, items: list[tuple[int | None, str | None]], similarity: float = 0.8) -> "ItemIndex":
         vocabulary: dict[str, int] = {}
         index = cls(vocabulary, [], [], [], [])
         parts, places = [], []
-        for item, text in items:
-            words = WORD.findall((text or "").lower())
-            if len(words) < LEAST_WORDS:
+        for item, words in dict.fromkeys((item, tuple(WORD.findall((text or "").lower()))) for item, text in items):
+            if not words:
                 continue
             own = np.array([vocabulary.setdefault(w, len(vocabulary) + 1) for w in words], np.int64)
-            spare = int(len(own) * (1 - similarity) + 1e-9)
+            spare = int(len(own) * (1 - similarity) + 1e-9) if len(own) >= LEAST_WORDS else 0
             edges = np.linspace(0, len(own), spare + 2).astype(int).tolist()
             parts += [own[a:b] for a, b in zip(edges, edges[1:])]
             places += [(len(index.items), a) for a in edges[:-1]]
@@ -140,10 +139,10 @@ class ItemIndex:
 
 
 def indexes(benchmark: DataFrame, similarity: float) -> list[ItemIndex]:
-    """The items of ``benchmark`` (item_id, text), at most ``ITEMS_A_PASS`` in each index. Rows without
-    item_id, empty texts and items of fewer than ``LEAST_WORDS`` words are left out."""
+    """The items of ``benchmark`` (item_id, text), at most ``ITEMS_A_PASS`` in each index. Every
+    text of an item_id counts, and so do texts without one. Texts without words are left out."""
     found, part = [], []
-    for row in benchmark.select("item_id", "text").filter("item_id IS NOT NULL").distinct().toLocalIterator():
+    for row in benchmark.select("item_id", "text").distinct().toLocalIterator():
         part.append(tuple(row))
         if len(part) == ITEMS_A_PASS:
             found.append(ItemIndex.build(part, similarity))
@@ -167,7 +166,8 @@ def leaks(text: Column, index: ItemIndex) -> Column:
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
     """doc_id, item_id, start, end and edits of every benchmark item in every text of ``docs``; documents
-    without any have no row. An item of n words may differ by n * (1 - similarity) edits."""
+    without any have no row. An item of n words may differ by n * (1 - similarity) edits,
+    one of fewer than ``LEAST_WORDS`` words by none. An item_id with several texts has a row for each one found."""
     parts = [docs.select("doc_id", F.explode(leaks(F.col("text"), index)).alias("leak")) for index in indexes(benchmark, similarity)]
     found = parts[0]
     for part in parts[1:]:
