@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from riskfeeds import workspace
 from riskfeeds.llm import (
     edit_windows, host_trust, learned_partitions, pattern_packing, pu_quality, secret_ownership, simhash_pivots, tables,
-    token_files, tokens, virtual_slots,
+    tensored_minhash, token_files, tokens, virtual_slots,
 )
 
 HOST_RULES = [
@@ -43,6 +43,12 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's group of those that share at least 80 % of their pairs of words."""
+    docs = tables.read(spark, root, "documents")
+    return tensored_minhash.duplicate_groups(docs, workspace.new_folder(spark, "minhash"), words=2)
+
+
 def tokens_on_disk(spark: SparkSession, root: str) -> DataFrame:
     """Writes all documents as token files, and describes each from the files."""
     folder = workspace.new_folder(spark, "token_files")
