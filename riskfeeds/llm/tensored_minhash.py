@@ -31,7 +31,7 @@ COLLECTIONS, MINHASHES = 24, 4
 #: 0.8, a pair falls below it once in ten million times.
 LIKELY = 0.55
 #: Rounds of proposals end when no more than this share of them is confirmed.
-FEW = 0.1
+FEW = 0.25
 #: Documents of one table entry that one task compares with each other; more are dealt out in blocks.
 BLOCK = 2048
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
@@ -219,7 +219,9 @@ def duplicate_groups(docs: DataFrame, folder: str, words: int = 5, similarity: f
     nodes = written(entries.select("id").distinct(), path("nodes"))
     met = classes.join(nodes, "id").select("id", "doc_id", F.col("whole").alias("own"))
     texts = docs.select("doc_id", "text").join(met, "doc_id").select("id", "own", _sets(words).alias("found"))
-    sets = written(texts.filter("found.whole = own").select("id", "found.shingles").dropDuplicates(["id"]), path("sets"))
+    # Of several texts with one doc_id, the one that made the class counts.
+    right = F.when(F.col("found.whole") == F.col("own"), F.col("found.shingles"))
+    sets = written(texts.groupBy("id").agg(F.any_value(right, F.lit(True)).alias("shingles")), path("sets"))
 
     links, groups, turn, last = [], nodes.withColumn("group", F.col("id")), 0, False
     while not last:
