@@ -6,10 +6,13 @@ collections serve hundreds of tables, and minhashes grow with the square root of
 Documents that agree in two collections meet in a table.
 
 Those that meet aren't held against each other in pairs, as a table's entry may hold a large part
-of the corpus. Each proposes itself to one other document, and proposals are confirmed on the full
-sets of shingles. Confirmed links join groups, and rounds follow, each with other partners, as long
-as they find links. Only documents that still meet strangers are then compared one by one, first by
-their minhashes. Links come from confirmed pairs alone.
+of the corpus. Each proposes itself to one other document, first to that which has most in common with
+the rest, as copies are most like their original. Proposals are confirmed on the full sets of
+shingles. Confirmed links join groups, and rounds follow, each with other partners, as long as
+they find links. Only documents that still meet strangers are then compared one by one.
+
+What keeps those few is a bound: shingles that no other document holds can't be shared, so they
+limit how similar a pair can be. Edited copies that aren't near enough to each other have many.
 """
 
 import os
@@ -27,9 +30,9 @@ from riskfeeds.operators.graph import connected_components
 
 #: Collections of a document and minhashes in each. Of pairs with similarity 0.8, all but one in 15,000 meet.
 COLLECTIONS, MINHASHES = 24, 4
-#: Share of minhashes in which a pair must agree to be confirmed in the last comparison. At a similarity of
-#: 0.8, a pair falls below it once in ten million times.
-LIKELY = 0.55
+#: One-bit minhashes of a document, and the share in which a pair must agree to be confirmed in the last
+#: comparison. At a similarity of 0.8 one pair in 15,000 falls below it; at 0.67 one in 100 is above.
+BITS, AGREEING = 1024, 0.863
 #: Rounds of proposals end when no more than this share of them is confirmed.
 FEW = 0.25
 #: Documents of one table entry that one task compares with each other; more are dealt out in blocks.
@@ -39,6 +42,7 @@ LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 _random = np.random.default_rng(13)
 FACTORS = _random.integers(0, 2**63, COLLECTIONS * MINHASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 OFFSETS = _random.integers(0, 2**63, COLLECTIONS * MINHASHES, dtype=np.uint64)
+BIT_FACTORS = _random.integers(0, 2**63, BITS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -85,10 +89,19 @@ def minhashes(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
+def bit_print(shingles: np.ndarray) -> np.ndarray:
+    """A bit of each of many minhashes, as whole numbers of 64 bits."""
+    least = np.full(BITS, 2**64 - 1, np.uint64)
+    for at in range(0, len(shingles), 256):
+        part = shingles[at : at + 256, None] * BIT_FACTORS
+        least = np.minimum(least, (part ^ (part >> np.uint64(31))).min(0))
+    return np.packbits((_mixed(least) & np.uint64(1)).astype(np.uint8)).view(np.int64)
+
+
 def _prints(words: int):
-    """n_shingles, the set's own hash, its collections' hashes, and a byte of each minhash."""
+    """n_shingles, the set's own hash, and the hashes of its collections."""
 
-    @F.pandas_udf("n_shingles bigint, whole binary, halves array<bigint>, bytes binary")
+    @F.pandas_udf("n_shingles bigint, whole binary, halves array<bigint>")
     def prints(texts: pd.Series) -> pd.DataFrame:
         import xxhash
 
@@ -99,20 +112,23 @@ def _prints(words: int):
             halves = np.arange(COLLECTIONS, dtype=np.uint64)
             for column in least.reshape(COLLECTIONS, MINHASHES).T:
                 halves = _mixed(halves + column)
-            rows.append((len(own), xxhash.xxh3_128_digest(own.tobytes()), halves.view(np.int64), (least & np.uint64(255)).astype(np.uint8).tobytes()))
-        return pd.DataFrame(rows, columns=["n_shingles", "whole", "halves", "bytes"])
+            rows.append((len(own), xxhash.xxh3_128_digest(own.tobytes()), halves.view(np.int64)))
+        return pd.DataFrame(rows, columns=["n_shingles", "whole", "halves"])
 
     return prints("text")
 
 
 def _sets(words: int):
-    @F.pandas_udf("whole binary, shingles array<bigint>")
+    @F.pandas_udf("whole binary, shingles array<bigint>, bits array<bigint>")
     def sets(texts: pd.Series) -> pd.DataFrame:
         import xxhash
 
         shingler = Shingler(words)
         found = [shingler.shingles(text) for text in texts]
-        return pd.DataFrame({"whole": [xxhash.xxh3_128_digest(own.tobytes()) for own in found], "shingles": [own.view(np.int64) for own in found]})
+        return pd.DataFrame({
+            "whole": [xxhash.xxh3_128_digest(own.tobytes()) for own in found], "shingles": [own.view(np.int64) for own in found],
+            "bits": [bit_print(own) for own in found],
+        })
 
     return sets("text")
 
@@ -123,11 +139,22 @@ def _shared(rows: DataFrame, key: str) -> DataFrame:
 
 
 def table_entries(classes: DataFrame) -> DataFrame:
-    """(key, id) for every two collections of a document (id, halves) that others share, where the pair is shared too."""
-    halves = _shared(classes.select("id", F.explode("halves").alias("half")), "half")
-    own = halves.groupBy("id").agg(F.sort_array(F.collect_list("half")).alias("halves")).filter(F.size("halves") > 1)
-    others = lambda half, k: F.transform(F.slice("halves", k + 2, F.lit(COLLECTIONS)), lambda other: F.xxhash64(half, other))
-    return own.select("id", F.explode(F.flatten(F.transform("halves", others))).alias("key"))
+    """(key, id, common) for every two collections of a document (id, halves) that others share, where the pair, which
+    is the key, is shared too. ``common`` adds up how many documents share each of its collections."""
+    halves = classes.select("id", F.explode("halves").alias("half"))
+    shared = halves.groupBy("half").count().filter("count > 1")
+    own = halves.join(shared, "half").groupBy("id").agg(F.sort_array(F.collect_list("half")).alias("halves"), F.sum("count").alias("common"))
+    pair = lambda half, other: F.struct(half.alias("low"), other.alias("high"))
+    others = lambda half, k: F.transform(F.slice("halves", k + 2, F.lit(COLLECTIONS)), lambda other: pair(half, other))
+    return _shared(own.select("id", "common", F.explode(F.flatten(F.transform("halves", others))).alias("key")), "key")
+
+
+def shareable(sets: DataFrame) -> DataFrame:
+    """(id, size, most): the size of each set (id, shingles), and how many of its shingles some other set holds."""
+    once = sets.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("id"))
+    own = once.filter("n = 1").groupBy("id").count()
+    size = F.size("shingles").cast("bigint")
+    return sets.join(own, "id", "left").select("id", size.alias("size"), (size - F.coalesce("count", F.lit(0))).alias("most"))
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -140,17 +167,18 @@ def confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
 
 def proposals(entries: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
     """One partner (a, b) for each document that meets another group. A table entry's host is its first
-    document in an order that changes with ``turn``; of the hosts it meets, a document takes the first."""
+    document: at first that which has most in common with others, later by an order that changes with
+    ``turn``. Of the hosts it meets, a document takes the first."""
     rows = entries.join(groups, "id")
-    host = F.struct(F.xxhash64("id", F.lit(turn)).alias("order"), "id", "group")
+    host = F.struct((F.xxhash64("id", F.lit(turn)) if turn else -F.col("common")).alias("order"), "id", "group")
     hosts = rows.groupBy("key").agg(F.min(host).alias("host"), F.min("group").alias("low"), F.max("group").alias("high"))
     hosts = hosts.filter("low != high").select("key", "host")
     return rows.join(hosts, "key").filter("group != host.group").groupBy(F.col("id").alias("a")).agg(F.min("host").getField("id").alias("b"))
 
 
-def strangers(entries: DataFrame, groups: DataFrame, classes: DataFrame, similarity: float, block: int = BLOCK) -> DataFrame:
-    """All pairs (a, b) of different groups that share a table entry, are near enough in size, and agree in
-    enough minhashes.
+def strangers(entries: DataFrame, groups: DataFrame, prints: DataFrame, similarity: float, block: int = BLOCK) -> DataFrame:
+    """All pairs (a, b) of different groups that share a table entry, could share enough shingles, and
+    agree in enough one-bit minhashes. ``prints`` has id, size, most (see ``shareable``), halves and bits.
 
     An entry's largest group is at home there and is dealt out in blocks; only the others, its
     guests, are copied to every block.
@@ -162,25 +190,33 @@ def strangers(entries: DataFrame, groups: DataFrame, classes: DataFrame, similar
     guest = F.col("group") != F.col("home")
     own = F.array(F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     dealt = rows.select("key", "id", "group", guest.alias("guest"), F.explode(F.when(guest, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(own)).alias("block"))
-    dealt = dealt.join(classes.select("id", "n_shingles", "bytes"), "id").withColumn("entry", F.xxhash64("key", "block"))
+    dealt = dealt.join(prints, "id").select(F.xxhash64("key", "block").alias("entry"), "key.*", *[c for c in dealt.columns if c != "key"], *prints.columns[1:])
     dealt = dealt.repartition("entry").sortWithinPartitions("entry")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in _entries(batches):
-            ids, group, size, block = (entry[name].to_numpy() for name in ("id", "group", "n_shingles", "block"))
-            guest = entry["guest"].to_numpy()
-            prints = np.frombuffer(b"".join(entry["bytes"].to_pylist()), np.uint8).reshape(len(ids), -1)
+            ids, group, size, most, block = (entry[name].to_numpy() for name in ("id", "group", "size", "most", "block"))
+            guest, halves, bits = entry["guest"].to_numpy(), _matrix(entry["halves"]), _matrix(entry["bits"])
+            key = np.array([entry["low"][0].as_py(), entry["high"][0].as_py()])
             for k in np.flatnonzero(guest).tolist():
                 others = ~guest
                 if not block[k]:  # guests meet each other in the first block
                     others[k + 1 :] = True
                 rest = np.flatnonzero(others & (group != group[k]))
-                rest = rest[np.minimum(size[rest], size[k]) >= similarity * np.maximum(size[rest], size[k]) - 1e-9]
-                rest = rest[(prints[rest] == prints[k]).mean(1) >= LIKELY]
+                both = np.minimum(most[rest], most[k])
+                rest = rest[both >= similarity * (size[rest] + size[k] - both) - 1e-9]
+                rest = rest[np.bitwise_count((bits[rest] ^ bits[k]).view(np.uint64)).sum(1) <= BITS * (1 - AGREEING)]
+                # A pair that shares more than two collections is taken up where the lowest two meet.
+                shared = np.where(halves[rest] == halves[k], halves[k], np.iinfo(np.int64).max)
+                rest = rest[(np.partition(shared, 1, axis=1)[:, :2] == key).all(1)]
                 if len(rest):
                     yield pa.RecordBatch.from_pydict({"a": np.minimum(ids[rest], ids[k]), "b": np.maximum(ids[rest], ids[k])})
 
-    return dealt.mapInArrow(compare, "a bigint, b bigint").distinct()
+    return dealt.mapInArrow(compare, "a bigint, b bigint")
+
+
+def _matrix(column: pa.ChunkedArray) -> np.ndarray:
+    return column.combine_chunks().flatten().to_numpy().reshape(len(column), -1)
 
 
 def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -213,15 +249,20 @@ def duplicate_groups(docs: DataFrame, folder: str, words: int = 5, similarity: f
     prints = written(docs.select("doc_id", _prints(words).alias("own")).select("doc_id", "own.*"), path("prints"))
     named = prints.filter(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     first = lambda name: F.any_value(name).alias(name)
-    classes = named.groupBy("whole").agg(F.min("doc_id").alias("doc_id"), first("n_shingles"), first("halves"), first("bytes"))
+    classes = named.groupBy("whole").agg(F.min("doc_id").alias("doc_id"), first("n_shingles"), first("halves"))
     classes = written(classes.withColumn("id", F.monotonically_increasing_id()), path("classes"))
-    entries = written(_shared(table_entries(classes), "key"), path("entries"))
+    entries = written(table_entries(classes), path("entries"))
     nodes = written(entries.select("id").distinct(), path("nodes"))
     met = classes.join(nodes, "id").select("id", "doc_id", F.col("whole").alias("own"))
     texts = docs.select("doc_id", "text").join(met, "doc_id").select("id", "own", _sets(words).alias("found"))
     # Of several texts with one doc_id, the one that made the class counts.
-    right = F.when(F.col("found.whole") == F.col("own"), F.col("found.shingles"))
-    sets = written(texts.groupBy("id").agg(F.any_value(right, F.lit(True)).alias("shingles")), path("sets"))
+    right = F.when(F.col("found.whole") == F.col("own"), F.struct("found.shingles", "found.bits"))
+    sets = written(texts.groupBy("id").agg(F.any_value(right, F.lit(True)).alias("own")).select("id", "own.*"), path("sets"))
+    # Where too few shingles are held by others, no link is possible.
+    likely = shareable(sets).filter(F.col("most") >= F.lit(similarity) * F.col("size") - 1e-9).join(classes.select("id", "halves"), "id").join(sets.select("id", "bits"), "id")
+    likely = written(likely, path("likely"))
+    nodes = likely.select("id")
+    entries = entries.join(nodes, "id", "left_semi")
 
     links, groups, turn, last = [], nodes.withColumn("group", F.col("id")), 0, False
     while not last:
@@ -230,7 +271,7 @@ def duplicate_groups(docs: DataFrame, folder: str, words: int = 5, similarity: f
         if last := links[-1].count() <= FEW * pairs.count():
             # Most of those who still meet strangers are unlike them.
             groups = _joined(nodes, links, path("near-groups"))
-            links.append(written(confirmed(strangers(entries, groups, classes, similarity), sets, similarity), path("last-links")))
+            links.append(written(confirmed(strangers(entries, groups, likely, similarity), sets, similarity), path("last-links")))
         groups = _joined(nodes, links, path(f"groups-{turn}"))
         turn += 1
     of_class = classes.join(groups, "id", "left").select("whole", "doc_id", F.coalesce("group", "id").alias("group"))

@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,15 +71,29 @@ def test_rows_without_id_and_empty_tables(spark, scratch):
     assert minhash.duplicate_groups(docs.limit(0), f"{scratch}/b").count() == 0
 
 
-def test_last_comparison_finds_every_pair_of_strangers(spark):
-    """All pairs across groups, in whatever blocks an entry is dealt out."""
+def test_last_comparison_takes_up_every_pair_of_strangers_once(spark):
+    """All pairs across groups that share two collections, in whatever blocks an entry is dealt out."""
     rng = random.Random(9)
-    rows = [(k, "g", 10, bytes(96), []) for k in range(60)]
-    classes = spark.createDataFrame(rows, "id long, whole string, n_shingles long, bytes binary, halves array<long>")
+    halves = {k: [rng.randrange(3) + 10 * place for place in range(5)] for k in range(60)}
     groups = {k: 100 if rng.random() < 0.7 else rng.randrange(101, 105) for k in range(60)}
-    entries = spark.createDataFrame([(k, key) for k in range(60) for key in (1, 2) if (k + key) % 3], "id long, key long")
-    member = {key: [r.id for r in entries.collect() if r.key == key] for key in (1, 2)}
-    expected = {(a, b) for own in member.values() for a in own for b in own if a < b and groups[a] != groups[b]}
+    prints = spark.createDataFrame([(k, 10, 10, own, [0]) for k, own in halves.items()], "id long, size long, most long, halves array<long>, bits array<long>")
     table = spark.createDataFrame(list(groups.items()), "id long, group long")
+    expected = sorted((a, b) for a in halves for b in range(a + 1, 60) if groups[a] != groups[b] and len({*halves[a]} & {*halves[b]}) > 1)
     for block in (2048, 7):
-        assert {tuple(r) for r in minhash.strangers(entries, table, classes, 0.8, block).collect()} == expected
+        found = minhash.strangers(minhash.table_entries(prints), table, prints, 0.8, block)
+        assert sorted(map(tuple, found.collect())) == expected
+
+
+def test_shingles_that_others_hold(spark):
+    sets = spark.createDataFrame([(1, [1, 2, 3]), (2, [2, 3]), (3, [4, 5])], "id long, shingles array<long>")
+    assert sorted(map(tuple, minhash.shareable(sets).collect())) == [(1, 3, 2), (2, 2, 2), (3, 2, 0)]
+
+
+def test_bits_agree_with_similarity():
+    rng = np.random.default_rng(2)
+    for shared, expected in ((80, 0.9), (50, 0.75), (0, 0.5), (100, 1.0)):
+        x = rng.integers(0, 2**64, 100, dtype=np.uint64)
+        # Of 100 different shingles the first ones are in both sets.
+        cut = shared + (100 - shared) // 2
+        a, b = minhash.bit_print(np.sort(x[:cut])), minhash.bit_print(np.sort(np.concatenate([x[:shared], x[cut:]])))
+        assert abs(1 - np.bitwise_count((a ^ b).view(np.uint64)).sum() / minhash.BITS - expected) < 0.06
