@@ -16,8 +16,8 @@ RAW_COLUMNS = (
 def disaster_alerts(payloads: DataFrame, feed: str = "gdacs") -> DataFrame:
     """One alert row per RSS ``item``. Each field is the trimmed text of the item's first
     direct child of that name; a missing, empty or blank child is missing and takes its
-    default."""
-    parsed = landed.answered(payloads, feed).select(
+    default. A body that would be rejected as malformed yields no rows."""
+    parsed = landed.answered(payloads, feed).filter(landed.one_xml_element(F.col("body"))).select(
         "pipeline_date", landed.xml_parse(F.col("body")).alias("x")
     ).filter(F.col(f"x.{schemas.CORRUPT_RECORD}").isNull())
     items = parsed.select("pipeline_date", F.explode("x.channel.item").alias("i"))

@@ -35,7 +35,7 @@ def border_edges(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return nodes, edges
 
 
-def _cut(df: DataFrame, progress=None):
+def written_round(df: DataFrame, progress=None):
     """Writes a result as a Parquet table in the checkpoint folder and reads it back, so
     later rounds read it instead of recomputing the graph's inputs and every earlier
     round. A written table also starts a fresh plan: ``checkpoint()`` keeps the plan's
@@ -68,7 +68,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     it. Jumping halves label chains, so a long border chain needs about log2(length)
     rounds instead of one round per hop.
     """
-    nodes, edges = _cut(nodes), _cut(edges)
+    nodes, edges = written_round(nodes), written_round(edges)
     labels = nodes.select("node", F.col("node").alias("label"))
     while True:
         src_labels = labels.select(F.col("node").alias("src"), F.col("label").alias("src_label"))
@@ -86,7 +86,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         jumped = hooked.join(pointer, "hook", "left").select(
             "node", F.least("hook", F.coalesce("jump", "hook")).alias("label"), "old"
         )
-        jumped, changed = _cut(jumped, F.col("label") != F.col("old"))
+        jumped, changed = written_round(jumped, F.col("label") != F.col("old"))
         labels = jumped.select("node", "label")
         if not changed:
             break
@@ -104,12 +104,12 @@ def hops_to_hotspots(nodes: DataFrame, edges: DataFrame, hotspots: DataFrame) ->
     k, each taking the smallest nearest-hotspot code among its neighbours at distance
     k - 1, which is the smallest hotspot at distance k.
     """
-    nodes, edges = _cut(nodes), _cut(edges)
+    nodes, edges = written_round(nodes), written_round(edges)
     spots = hotspots.select(F.col("country_code").alias("node"))
     frontier = nodes.join(spots, "node", "left_semi").select(
         "node", F.lit(0).alias("hops"), F.col("node").alias("nearest")
     )
-    frontier, size = _cut(frontier, F.lit(True))
+    frontier, size = written_round(frontier, F.lit(True))
     seen = frontier
     for round_no in count(1):
         if size == 0:
@@ -124,10 +124,10 @@ def hops_to_hotspots(nodes: DataFrame, edges: DataFrame, hotspots: DataFrame) ->
         )
         # The new frontier feeds the emptiness test, the visited set and the next round;
         # the visited set is materialised every few rounds.
-        reached, size = _cut(reached, F.lit(True))
+        reached, size = written_round(reached, F.lit(True))
         seen = seen.unionByName(reached)
         if round_no % 4 == 0:
-            seen = _cut(seen)
+            seen = written_round(seen)
         frontier = reached
     return nodes.join(seen, "node", "left").select(
         F.col("node").alias("country_code"), F.col("hops").cast("int").alias("hops"),

@@ -16,14 +16,24 @@ def distance_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colum
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(half, F.lit(1.0))))
 
 
-def _cube(lat: Column, lon: Column, edge_km: float) -> list[Column]:
-    """The cube of space, of the given edge, that holds a place. Two places within that distance are
-    in the same cube or in neighbouring ones, at the poles and the 180th meridian too."""
+def _axes(lat: Column, lon: Column, edge_km: float) -> list[Column]:
     lat, lon = F.radians(lat), F.radians(lon)
     place = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
     return [F.floor(axis * (EARTH_RADIUS_KM / edge_km)) for axis in place]
 
 
+def cube(lat: Column, lon: Column, edge_km: float) -> Column:
+    """The cube of space, of the given edge, that holds a place. Two places within that distance are
+    in the same cube or in neighbouring ones, at the poles and the 180th meridian too."""
+    return F.array(*_axes(lat, lon, edge_km))
+
+
+def cubes_around(lat: Column, lon: Column, edge_km: float, reach: int = 1) -> Column:
+    """The cube of a place and those up to ``reach`` cubes away."""
+    x, y, z = (F.sequence(axis - reach, axis + reach) for axis in _axes(lat, lon, edge_km))
+    return F.flatten(F.flatten(F.transform(x, lambda a: F.transform(y, lambda b: F.transform(z, lambda c: F.array(a, b, c))))))
+
+
 def region_threats(regions: DataFrame, conflicts: DataFrame, disasters: DataFrame, radius_km: float = 500.0) -> DataFrame:
     """Per region and day with any: distinct disruptive events and disasters within ``radius_km``, and the
     distance of the nearest. Rows without coordinates or a real id don't count.
@@ -38,11 +48,9 @@ def region_threats(regions: DataFrame, conflicts: DataFrame, disasters: DataFram
     threats = kinds[0].unionByName(kinds[1]).filter(
         F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & ~F.col("event_id").isin(*UNNAMED)
     ).distinct()
-    threats = threats.withColumn("cube", F.array(*_cube(F.col("latitude"), F.col("longitude"), radius_km)))
+    threats = threats.withColumn("cube", cube(F.col("latitude"), F.col("longitude"), radius_km))
     near = regions.select("region_id", "region_name", "commodities_affected", F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"))
-    x, y, z = _cube(F.col("_lat"), F.col("_lon"), radius_km)
-    around = lambda axis: F.sequence(axis - 1, axis + 1)
-    cubes = F.flatten(F.flatten(F.transform(around(x), lambda a: F.transform(around(y), lambda b: F.transform(around(z), lambda c: F.array(a, b, c))))))
+    cubes = cubes_around(F.col("_lat"), F.col("_lon"), radius_km)
     pairs = threats.join(near.withColumn("cube", F.explode(cubes)), "cube").withColumn(
         "km", distance_km(F.col("latitude"), F.col("longitude"), F.col("_lat"), F.col("_lon"))
     ).filter(F.col("km") <= radius_km)

@@ -48,12 +48,6 @@ class ConflictLoad:
         return sinks.day_counts(raw.filter(F.col("pipeline_date").isin(*self.written_days)), "conflict")
 
 
-def event_days(events: DataFrame) -> list:
-    """Every day that a valid event date names, one value for each."""
-    days = ops.conflict_events(events).select("event_date").distinct().collect()
-    return sorted(row[0] for row in days if row[0] is not None)
-
-
 def load_conflict_days(events: DataFrame, hotspots: DataFrame, target: str, days=None,
                        ingested_at=None) -> ConflictLoad:
     """Daily conflict load: replaces the run days in the partitioned raw conflict table.

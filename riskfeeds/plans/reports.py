@@ -6,7 +6,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskfeeds.operators import countries, graph, impact, quality, reports, sketches, threats
+from riskfeeds.operators import asof, countries, graph, impact, quakes, quality, reports, sketches, threats
 from riskfeeds.operators import conflict as conflict_ops
 from riskfeeds.plans import conflict, warehouse
 from riskfeeds.plans.feeds import latest_metadata_day
@@ -188,3 +188,11 @@ def unusual_price_moves(spark: SparkSession, root: str) -> DataFrame:
         price_daily_change(spark, root), _staged(spark, root), warehouse.stage_disaster_events(spark, root),
         warehouse.stage_weather_data(spark, root),
     )
+
+
+def match_reported_quakes(spark: SparkSession, root: str) -> DataFrame:
+    return quakes.match_reported_quakes(warehouse.stage_disaster_events(spark, root))
+
+
+def supply_threat_prices(spark: SparkSession, root: str) -> DataFrame:
+    return asof.supply_threat_prices(region_threats(spark, root), price_daily_change(spark, root))

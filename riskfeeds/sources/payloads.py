@@ -44,8 +44,9 @@ def json_parses(body: Column) -> Column:
     return F.coalesce((F.size(both) == 2) & (F.get(both, 1) == _END), F.lit(False))
 
 
-def xml_parses(body: Column) -> Column:
-    """The body is one XML element, after an optional declaration, document type and comments.
+def one_xml_element(body: Column) -> Column:
+    """The body is one element, after an optional declaration, document type and comments, with nothing
+    left open and nothing after it. Spark's parser stops at the end of the first element.
 
     What is left is wrapped in an outer element and must parse, begin with the root's opening
     tag and end with its closing tag; an RSS root must also be the only one.
@@ -60,7 +61,11 @@ def xml_parses(body: Column) -> Column:
     closed = F.regexp_replace(root, r"\s+>$", ">").endswith(F.concat(F.lit("</"), name, F.lit(">"))) | root.rlike(r"^<[^<>]*/>$")
     single = (name != "rss") | (F.size(wrapped["rss"]) == 1)
     whole = (name != "") & closed & wrapped[schemas.CORRUPT_RECORD].isNull() & single
-    return F.coalesce(whole & xml_parse(body)[schemas.CORRUPT_RECORD].isNull(), F.lit(False))
+    return F.coalesce(whole, F.lit(False))
+
+
+def xml_parses(body: Column) -> Column:
+    return one_xml_element(body) & xml_parse(body)[schemas.CORRUPT_RECORD].isNull()
 
 
 def body_parses(feed: Column, body: Column) -> Column:

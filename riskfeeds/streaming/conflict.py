@@ -7,6 +7,7 @@ from riskfeeds import schemas, workspace
 from riskfeeds.functions import dates, rules
 from riskfeeds.operators import audit, staging
 from riskfeeds.operators import conflict as ops
+from riskfeeds.plans import listed_table
 from riskfeeds.plans.conflict import FIXED_INGESTED_AT
 from riskfeeds.sources import tables
 from riskfeeds.streaming import common
@@ -38,6 +39,18 @@ def start_staging(events: DataFrame, hotspots: DataFrame, sink: str, checkpoint:
     return writer.start()
 
 
+def start_mergeable_staging(events: DataFrame, hotspots: DataFrame, table: str, checkpoint: str, ingested_at=None):
+    """Adds staged events, batch by batch, to a table whose small files ``listed_table.compact`` can merge. A
+    batch that is replayed after a restart is added once."""
+    return (
+        staged_stream(events, hotspots, ingested_at)
+        .writeStream.foreachBatch(lambda batch, batch_id: listed_table.add_batch(batch, table, batch_id))
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
 def counted_stream(events: DataFrame, hotspots: DataFrame, lateness_days: int = 2) -> DataFrame:
     """Disruptions that arrived at most ``lateness_days`` after their event day, one row per
     event id.

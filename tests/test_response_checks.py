@@ -38,3 +38,14 @@ def test_magnitudes_keep_their_text(spark):
     body = '{"features":[{"properties":{"mag": 5.60}},{"properties":{"mag":1e2}},{"properties":{"mag":"4.0"}},{"properties":{"mag":null}}]}'
     got = disasters.earthquakes(spark.createDataFrame([("usgs", "k", DAY, 200, body)], schemas.PAYLOADS)).collect()
     assert [(row.severity_value, row.magnitude) for row in got] == [("5.60", 5.6), ("1e2", 100.0), ("4.0", 4.0), ("0", None)]
+
+
+def test_rejected_alert_bodies_yield_no_rows(spark):
+    item = "<rss><channel><item><title>made up</title></item></channel></rss>"
+    bodies = {item: 1, f"<!-- x -->{item}\n": 1, f"{item}text": 0, f"{item}{item}": 0, f"<a>{item}": 0, item[:-6]: 0}
+    rows = [("gdacs", str(k), DAY, 200, body) for k, body in enumerate(bodies)]
+    payloads = spark.createDataFrame(rows, schemas.PAYLOADS)
+    assert disasters.disaster_alerts(payloads).count() == sum(bodies.values())
+    good, rejected = landed.split_payloads(payloads)
+    assert {r.body for r in good.collect()} == {body for body, n in bodies.items() if n}
+    assert disasters.disaster_alerts(rejected.drop("reason")).count() == 0
