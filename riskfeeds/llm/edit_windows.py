@@ -1,11 +1,13 @@
-"""Benchmark passages in documents, edits included; none within the allowed edits is missed.
+"""Benchmark passages in documents, edits included, through an embedding of edit distance.
 
-An item that may differ by k edits is cut into k + 1 parts. Each edit touches one part at most, so
-every passage within k edits holds some part unchanged. All places of all parts are looked up in the
-documents, and each is then checked by exact edit distance.
+A random walk reads a window of words: at each step it notes the word that it stands on, and a random
+bit of step and word says whether it moves on (Chakraborty, Goldenberg and Koucky, 2016). Two windows that
+differ by few edits fall into step again after each, so their notes agree in most places. Notes at a few
+sampled steps are a key, and windows of a document meet the items of equal key. Walks with other
+random bits and samples are added until edited trial passages, of every length that the items
+have, are found with the target recall. Every meeting is then checked by exact edit distance.
 
-The parts form a tree of words. Every word of a document begins a window, the windows go down the
-tree together, and each is dropped at the first word that no part goes on with.
+Items are read from each of their words on, so one window of an edited passage suffices.
 """
 
 import re
@@ -17,8 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"[^\W_]+")
-#: Items of fewer words are found as they are only: an edit would leave too little to tell them by.
-LEAST_WORDS = 8
+#: Share of trial passages, with all allowed edits, that must be found, and how many are tried for each length.
+RECALL, TRIALS = 0.995, 400
+#: Size of the table that tells which first two notes occur.
+PAIRS = 2**20
 #: Items that are searched for in one pass over the documents.
 ITEMS_A_PASS = 20_000
 #: Texts whose windows are looked up together.
@@ -26,6 +30,14 @@ TEXTS_AT_ONCE = 500
 LEAKS = "array<struct<item_id:bigint,start:int,end:int,edits:int>>"
 
 
+def words_of(text: str | None) -> list[str]:
+    """Lower-cased words. Where that changes the text's length, words are found before they change, so that
+    a word has the same place in both."""
+    text = text or ""
+    low = text.lower()
+    return WORD.findall(low) if len(low) == len(text) else [word.lower() for word in WORD.findall(text)]
+
+
 def edit_distance(item: np.ndarray, words: np.ndarray) -> tuple[int, int, int]:
     """Fewest word edits that turn ``item`` into some stretch of ``words``, and where it begins and ends."""
     steps = np.arange(len(words) + 1)
@@ -43,77 +55,150 @@ def edit_distance(item: np.ndarray, words: np.ndarray) -> tuple[int, int, int]:
     return int(cost[end]), int(begin[end]), end
 
 
+def allowed_edits(words: int, similarity: float) -> int:
+    return int(words * (1 - similarity) + 1e-9)
+
+
+@dataclass
+class Walk:
+    """One random walk with its sampled steps, and the items' windows by key (``windows`` has the item and the
+    word that a window begins at; ``bounds`` says where those of each key begin)."""
+
+    moves: np.ndarray
+    sampled: np.ndarray
+    pairs: np.ndarray | None = None
+    keys: np.ndarray | None = None
+    windows: np.ndarray | None = None
+    bounds: np.ndarray | None = None
+
+    @classmethod
+    def draw(cls, rng: np.random.Generator, samples: int, words: int) -> "Walk":
+        steps = 2 * samples
+        moves = rng.integers(0, 2, (steps, words + 1), dtype=np.uint8)
+        moves[:, 0] = 0  # walks end where a text does
+        return cls(moves, np.sort(rng.choice(np.arange(1, steps + 1), samples - 1, replace=False)))
+
+    def read(self, text: np.ndarray, begins: np.ndarray, known: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        """Keys of the windows of ``text`` that begin at ``begins``, and their beginnings; none for windows that
+        the text's end cuts short. With ``known``, only windows whose first two notes some item has."""
+        at, key, done = begins, text[begins].astype(np.uint64), 0
+        for place, step in enumerate(self.sampled.tolist()):
+            for move in self.moves[done:step]:
+                at = at + move[text[at]]
+            done, note = step, text[at]
+            key = key * np.uint64(0x9E3779B97F4A7C15) + note.astype(np.uint64)
+            on = note > 0
+            if known and not place:
+                on &= self.pairs[key % np.uint64(PAIRS)]
+            at, key, begins = at[on], key[on], begins[on]
+        return key, begins
+
+    def file(self, text: np.ndarray, windows: np.ndarray) -> None:
+        """Files all windows of the items in ``text``; ``windows`` has item and place of each word."""
+        first = Walk(self.moves, self.sampled[:1]).read(text, np.flatnonzero(text))[0]
+        self.pairs = np.ones(PAIRS, bool) if not len(self.sampled) else np.zeros(PAIRS, bool)
+        self.pairs[first % np.uint64(PAIRS)] = True
+        keys, begins = self.read(text, np.flatnonzero(text))
+        order = np.argsort(keys, kind="stable")
+        self.keys, counts = np.unique(keys, return_counts=True)
+        self.windows, self.bounds = windows[begins[order]], np.append(0, np.cumsum(counts))
+
+    def meetings(self, text: np.ndarray, begins: np.ndarray) -> np.ndarray:
+        """(item, place where it would begin, place of the window) of all equal keys."""
+        keys, begins = self.read(text, begins, known=True)
+        found = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        same = self.keys[found] == keys
+        found, begins = found[same], begins[same]
+        n = self.bounds[found + 1] - self.bounds[found]
+        at = np.repeat(begins, n)
+        item, place = self.windows[np.repeat(self.bounds[found] - np.cumsum(n) + n, n) + np.arange(len(at))].T
+        return np.stack([item, at - place, at], axis=1)
+
+
+def _joined(texts: list[np.ndarray]) -> np.ndarray:
+    """Texts one after another, with a zero behind each."""
+    return np.concatenate([part for own in texts for part in (own, [0])] or [np.zeros(1, np.int64)]).astype(np.int64)
+
+
+def _owners(texts: list[np.ndarray]) -> np.ndarray:
+    return np.repeat(np.arange(len(texts)), [len(own) + 1 for own in texts])
+
+
+def _edited(rng: np.random.Generator, text: np.ndarray, edits: int, words: int) -> np.ndarray:
+    own = text.tolist()
+    for _ in range(edits):
+        at, kind = int(rng.integers(len(own))), int(rng.integers(3))
+        own[at : at + (kind != 0)] = [int(rng.integers(1, words + 1))] * (kind != 1)
+    return np.array(own, np.int64)
+
+
+def walks(items: list[np.ndarray], numbers: list[int], samples: int, words: int, similarity: float, recall: float) -> list[Walk]:
+    """As many walks with ``samples`` notes as reach the recall for each length of the items."""
+    rng = np.random.default_rng(samples)
+    lengths = np.repeat(np.unique([len(own) for own in items]), TRIALS)
+    spread = max(words, 1000)
+    trials = [rng.integers(1, spread + 1, n) for n in lengths]
+    changed = [_edited(rng, own, allowed_edits(len(own), similarity), spread) for own in trials]
+    sides = [(text, _owners(own), np.flatnonzero(text)) for own in (trials, changed) for text in [_joined(own)]]
+    missed = np.ones(len(trials), bool)
+    text = _joined(items)
+    windows = np.concatenate([np.column_stack([np.full(len(own) + 1, k), np.arange(len(own) + 1)]) for k, own in zip(numbers, items)])
+    found = []
+    while min(1 - missed.reshape(-1, TRIALS).mean(1)) < recall:
+        walk = Walk.draw(rng, samples, spread)
+        one, other = (
+            key ^ (owner[begins].astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)) for t, owner, starts in sides for key, begins in [walk.read(t, starts)]
+        )
+        begins = walk.read(sides[0][0], sides[0][2])[1]
+        missed[sides[0][1][begins[np.isin(one, other)]]] = False
+        walk.file(text, windows)
+        found.append(walk)
+    return found
+
+
 @dataclass
 class ItemIndex:
-    """Items prepared for the search: word numbers, item ids and texts, the edits each may have, and the
-    tree of their parts. A level has the sorted keys (code of the words before, next word), the parts
-    that end there (item, place in it) in order of their codes, and where those of each code begin."""
+    """Items prepared for the search: word numbers, item ids and texts, the edits each may have, and walks."""
 
     vocabulary: dict[str, int]
     ids: list[int | None]
     items: list[np.ndarray]
     spare: list[int]
-    levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
+    walks: list[Walk]
 
     @classmethod
-    def build(cls, items: list[tuple[int | None, str | None]], similarity: float = 0.8) -> "ItemIndex":
+    def build(cls, items: list[tuple[int | None, str | None]], similarity: float = 0.8, recall: float = RECALL) -> "ItemIndex":
         vocabulary: dict[str, int] = {}
         index = cls(vocabulary, [], [], [], [])
-        parts, places = [], []
-        for item, words in dict.fromkeys((item, tuple(WORD.findall((text or "").lower()))) for item, text in items):
-            if not words:
-                continue
-            own = np.array([vocabulary.setdefault(w, len(vocabulary) + 1) for w in words], np.int64)
-            spare = int(len(own) * (1 - similarity) + 1e-9) if len(own) >= LEAST_WORDS else 0
-            edges = np.linspace(0, len(own), spare + 2).astype(int).tolist()
-            parts += [own[a:b] for a, b in zip(edges, edges[1:])]
-            places += [(len(index.items), a) for a in edges[:-1]]
-            index.ids.append(item)
-            index.items.append(own)
-            index.spare.append(spare)
-        sizes, place = np.array([len(part) for part in parts], np.int64), np.array(places, np.int64).reshape(-1, 2)
-        begins = np.cumsum(sizes) - sizes
-        words, codes = np.concatenate([np.zeros(0, np.int64), *parts]), np.zeros(len(parts), np.int64)
-        for depth in range(int(sizes.max(initial=0))):
-            on = np.flatnonzero(sizes > depth)
-            level, codes[on] = np.unique(codes[on] * (len(vocabulary) + 1) + words[begins[on] + depth], return_inverse=True)
-            ended = np.flatnonzero(sizes == depth + 1)
-            ended = ended[np.argsort(codes[ended], kind="stable")]
-            index.levels.append((level, place[ended], np.searchsorted(codes[ended], np.arange(len(level) + 1))))
+        for item, words in dict.fromkeys((item, tuple(words_of(text))) for item, text in items):
+            if words:
+                index.ids.append(item)
+                index.items.append(np.array([vocabulary.setdefault(w, len(vocabulary) + 1) for w in words], np.int64))
+                index.spare.append(allowed_edits(len(words), similarity))
+        # More items need longer keys; short items have room for few notes.
+        most = 3 + int(np.ceil(np.log10(1 + sum(map(len, index.items))) / 2))
+        notes = np.array([min(most, max(1, len(own) // 3)) for own in index.items])
+        for samples in np.unique(notes).tolist():
+            numbers = np.flatnonzero(notes == samples).tolist()
+            index.walks += walks([index.items[k] for k in numbers], numbers, samples, len(vocabulary), similarity, recall)
         return index
 
     def meetings(self, text: np.ndarray) -> np.ndarray:
-        """(item, place in ``text`` where it would begin, place of the part) of all parts found. An item
+        """(item, place in ``text`` where it would begin, place of the window) of all windows that meet. An item
         whose first words are missing would begin before its document. A zero follows each document."""
-        met = [np.zeros((0, 3), np.int64)]
-        first = np.full(len(self.vocabulary) + 1, -1)
-        first[self.levels[0][0]] = np.arange(len(self.levels[0][0]))
-        codes = first[text]
-        begins = np.flatnonzero(codes >= 0)
-        codes = codes[begins]
-        for depth, (level, parts, bounds) in enumerate(self.levels):
-            if depth:
-                keys = codes * (len(self.vocabulary) + 1) + text[begins + depth]
-                found = np.minimum(np.searchsorted(level, keys), len(level) - 1)
-                going = level[found] == keys
-                begins, codes = begins[going], found[going]
-            n = bounds[codes + 1] - bounds[codes]
-            at = np.repeat(begins, n)
-            item, place = parts[np.repeat(bounds[codes] - np.cumsum(n) + n, n) + np.arange(len(at))].T
-            met.append(np.stack([item, at - place, at], axis=1))
-        return np.concatenate(met)
+        begins = np.flatnonzero(text)
+        return np.concatenate([np.zeros((0, 3), np.int64), *(walk.meetings(text, begins) for walk in self.walks)])
 
     def leaks(self, texts: list[str | None]) -> list[list[dict]]:
         """For each text, the items within the allowed edits, each at its best place."""
         if not self.items:
             return [[] for _ in texts]
         number = self.vocabulary.get
-        low = [(one or "").lower() for one in texts]
-        words = [np.array([number(w, 0) for w in WORD.findall(one)], np.int64) for one in low]
+        words = [np.array([number(w, 0) for w in words_of(one)], np.int64) for one in texts]
         ends = np.cumsum([len(own) + 1 for own in words])
         best: list[dict[int, tuple[int, int, int]]] = [{} for _ in texts]
-        last = (-1, -1, 0)
-        met = self.meetings(np.concatenate([part for own in words for part in (own, [0])]))
+        last, here = (-1, -1, 0), np.zeros(len(self.vocabulary) + 1, bool)
+        met = self.meetings(_joined(words))
         met[:, 2] = np.searchsorted(ends, met[:, 2], "right")
         for item, doc, begin in np.unique(met[:, [0, 2, 1]], axis=0).tolist():
             own, spare = self.items[item], self.spare[item]
@@ -123,14 +208,17 @@ class ItemIndex:
             begin -= int(ends[doc]) - len(words[doc]) - 1
             at = max(0, begin - 2 * spare)
             near = words[doc][at : max(0, begin + len(own) + 2 * spare)]
-            if np.isin(own, near, invert=True).sum() > spare:
+            here[near] = True
+            missing = len(own) - np.count_nonzero(here[own])
+            here[near] = False
+            if missing > spare:
                 continue  # each of the missing words takes an edit
             edits, a, b = edit_distance(own, near)
             if edits <= spare and (item not in best[doc] or edits < best[doc][item][0]):
                 best[doc][item] = (edits, at + a, at + b)
-        return [self._placed(one, own) for one, own in zip(low, best)]
+        return [self._placed(one, own) for one, own in zip(texts, best)]
 
-    def _placed(self, text: str, best: dict[int, tuple[int, int, int]]) -> list[dict]:
+    def _placed(self, text: str | None, best: dict[int, tuple[int, int, int]]) -> list[dict]:
         places = [m.span() for m in WORD.finditer(text)] if best else []
         return [
             {"item_id": self.ids[item], "start": places[a][0], "end": places[b - 1][1], "edits": edits}
@@ -166,8 +254,8 @@ def leaks(text: Column, index: ItemIndex) -> Column:
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
     """doc_id, item_id, start, end and edits of every benchmark item in every text of ``docs``; documents
-    without any have no row. An item of n words may differ by n * (1 - similarity) edits,
-    one of fewer than ``LEAST_WORDS`` words by none. An item_id with several texts has a row for each one found."""
+    without any have no row. An item of n words may differ by n * (1 - similarity) edits. An item_id
+    with several texts has a row for each one found, and so has each of repeated documents."""
     parts = [docs.select("doc_id", F.explode(leaks(F.col("text"), index)).alias("leak")) for index in indexes(benchmark, similarity)]
     found = parts[0]
     for part in parts[1:]:

@@ -7,6 +7,7 @@ blocked host shares the blame. A host is blocked where distrust outweighs trust.
 
 import os
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +15,10 @@ from pyspark.sql import functions as F
 from riskfeeds.llm.tables import written
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Share of a host's score that it passes on, and rounds of passing on; what is left to pass after them is under 4 %.
-DAMPING, ROUNDS = 0.85, 20
+#: Share of a host's score that it passes on. Passing on ends when no more than this part of the scores still moves.
+DAMPING, STILL = 0.85, 1e-6
 #: Rounds between written tables, which keep plans short.
-ROUNDS_A_TABLE = 5
+ROUNDS_A_TABLE = 10
 
 
 @dataclass(frozen=True)
@@ -80,7 +81,7 @@ def propagate(edges: DataFrame, seeds: DataFrame, folder: str) -> DataFrame:
     # What a host still has to pass on; scores are the sums of what arrived in all rounds.
     moving = start.select("kind", "host", F.col("weight").alias("score"))
     scores = moving
-    for k in range(1, ROUNDS + 1):
+    for k in count(1):
         passed = moving.withColumnRenamed("host", "src").join(ways, ["kind", "src"])
         moving = passed.groupBy("kind", F.col("dst").alias("host")).agg((F.sum(F.col("score") * F.col("share")) * DAMPING).alias("score"))
         if k % ROUNDS_A_TABLE == 0:
@@ -88,6 +89,8 @@ def propagate(edges: DataFrame, seeds: DataFrame, folder: str) -> DataFrame:
         scores = scores.unionByName(moving)
         if k % ROUNDS_A_TABLE == 0:
             scores = written(scores.groupBy("kind", "host").agg(F.sum("score").alias("score")), os.path.join(folder, f"scores-{k}"))
+            if (moving.agg(F.sum("score")).first()[0] or 0.0) <= STILL:
+                break
     of = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0.0)) * (1 - DAMPING)
     return scores.groupBy("host").agg(of(1).alias("trust"), of(-1).alias("distrust"))
 
