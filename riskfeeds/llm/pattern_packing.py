@@ -139,7 +139,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, size: int, end_id: int, with_
     return cut.select("doc_id", "piece", (F.col("piece").cast("bigint") * size).alias("start"), "own.*")
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, folder: str, size: int = 2048, end_id: int = 0) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, folder: str, size: int = 2048, end_id: int = 0, with_ids: bool = False) -> DataFrame:
     """Where every piece of every document goes: the columns of ``cut_documents`` and
     sequence_id and offset, the piece's sequence and its place there.
 
@@ -150,7 +150,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, folder: str, size: int = 204
     folder for the table of pieces.
     """
     spark = docs.sparkSession
-    pieces = written(cut_documents(docs, tokenizer, size, end_id), os.path.join(folder, "pieces"))
+    pieces = written(cut_documents(docs, tokenizer, size, end_id, with_ids), os.path.join(folder, "pieces"))
     counts = np.zeros(size + 1, np.int64)
     for row in pieces.groupBy("length").count().collect():  # at most a row for each length
         counts[row.length] = row["count"]
@@ -190,10 +190,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, folder: str, size: int = 204
     return ranked.mapInArrow(place, f"{kinds}, sequence_id bigint, offset bigint")
 
 
-def fill_sequences(placed: DataFrame, docs: DataFrame, tokenizer: str, size: int = 2048, end_id: int = 0) -> DataFrame:
-    """The packed sequences themselves: sequence_id, ids, and the document of each stretch."""
-    ids = cut_documents(docs, tokenizer, size, end_id, with_ids=True).select("doc_id", "piece", "ids").distinct()
-    parts = placed.join(ids, ["doc_id", "piece"]).groupBy("sequence_id").agg(
-        F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
-    )
+def fill_sequences(docs: DataFrame, tokenizer: str, folder: str, size: int = 2048, end_id: int = 0) -> DataFrame:
+    """The packed sequences themselves: sequence_id, ids (the tokens), and for each stretch of them its document
+    (doc_id, null where the document has none) and where it begins (offset). Every row of ``docs`` is in
+    them as often as it occurs. ``folder`` is a new folder for the table of pieces."""
+    placed = pack_documents(docs, tokenizer, folder, size, end_id, with_ids=True)
+    parts = placed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts"))
     return parts.select("sequence_id", F.flatten("parts.ids").alias("ids"), "parts.doc_id", "parts.offset")

@@ -25,6 +25,8 @@ MARKS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~\n "
 SAMPLE = 6000
 #: Scores are counted in so many bins for each unit of log odds.
 BINS = 100
+#: Doubt about the estimated share at which it counts as much as the labels' own.
+DOUBT = 0.1
 
 
 def features(text: str | None) -> np.ndarray:
@@ -101,16 +103,22 @@ def fit(trusted: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int =
     return QualityModel(mean, spread, tuple(layers))
 
 
-def share_and_cut(bins: np.ndarray, trusted: np.ndarray, every: np.ndarray) -> tuple[float, float]:
+def share_and_cut(bins: np.ndarray, trusted: np.ndarray, every: np.ndarray, expected: float) -> tuple[float, float]:
     """The share of good text among all documents, and the log odds that part good from bad with the
-    fewest errors. ``trusted`` and ``every`` count documents by score bin, in ascending order."""
+    fewest errors. ``trusted`` and ``every`` count documents by score bin, in ascending order.
+
+    Few documents say little. The share is therefore drawn towards ``expected`` as far as chance may have
+    moved it, and of the cuts that differ by no more than one trusted document the lowest is taken.
+    """
     good, passed = (np.cumsum(counts[::-1]) / counts.sum() for counts in (trusted, every))
-    # Few documents above a cut say little: the bound allows for chance in both shares.
     chance = sum((np.log(40) / 2 / counts.sum()) ** 0.5 for counts in (trusted, every))
     best = np.argmin((passed + chance) / np.maximum(good, 1e-12))
-    share = min(1.0, float(passed[best] / good[best]))
+    doubt = float(chance / good[best]) ** 2
+    weight = doubt / (doubt + DOUBT**2)
+    share = (1 - weight) * min(1.0, float(passed[best] / good[best])) + weight * expected
     # Good text rejected, share * (1 - good), and bad text kept, passed - share * good.
-    cut = int(np.argmin(passed - 2 * share * good))
+    errors = passed - 2 * share * good
+    cut = int(np.flatnonzero(errors <= errors.min() + 1 / trusted.sum())[-1])
     down = bins[::-1]
     return share, float(down[cut] + (down[cut + 1] + 1 if cut + 1 < len(down) else down[cut])) / 2 / BINS
 
@@ -145,13 +153,13 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityMo
     quality 1.
 
     The network is fitted on at most ``sample`` trusted documents (quality 1) and as many of all
-    documents, chosen by a hash of their ids. The share of quality 1 among the labels only starts the
-    estimate of the prior. The cut-off comes from the scores of all documents, held against those of
+    documents, chosen by a hash of their ids. The share of quality 1 among the labels starts the
+    estimate of the prior, and counts where documents are too few to tell. The cut-off comes from the scores of all documents, held against those of
     the half of the trusted ones that the network hasn't seen.
     """
     known = labels.filter(F.col("quality").isNotNull())
-    prior = known.agg(F.avg(F.col("quality").cast("double"))).first()[0]
-    if not prior:
+    labelled = known.agg(F.avg(F.col("quality").cast("double"))).first()[0]
+    if not labelled:
         return None
     good = known.filter("quality = 1")
     seen, unseen = (good.filter(F.pmod(F.xxhash64("doc_id"), F.lit(2)) == half) for half in (0, 1))
@@ -162,12 +170,12 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityMo
     if not len(trusted):
         return None
     unlabelled = sampled_features(docs, docs, sample)
-    first = fit(trusted, unlabelled, prior)
+    first = fit(trusted, unlabelled, labelled)
     found = [first.bins(x) for x in (held, unlabelled)]
     bins = np.unique(np.concatenate(found))
-    prior, _ = share_and_cut(bins, *(np.bincount(np.searchsorted(bins, own), minlength=len(bins)) for own in found))
+    prior, _ = share_and_cut(bins, *(np.bincount(np.searchsorted(bins, own), minlength=len(bins)) for own in found), expected=labelled)
     model = fit(trusted, unlabelled, prior)
-    return model.cut_at(share_and_cut(*counts_by_score(docs, unseen, model))[1])
+    return model.cut_at(share_and_cut(*counts_by_score(docs, unseen, model), expected=labelled)[1])
 
 
 def quality(text: Column, model: QualityModel | None) -> Column:

@@ -2,6 +2,7 @@
 
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -111,19 +112,32 @@ def whole_ids(rows):
 def test_packing_places_every_token_once(spark, scratch):
     rows, docs = documents(spark)
     name = tokens.default_tokenizer()
-    placed = pattern_packing.pack_documents(docs, name, f"{scratch}/a", size=256)
-    filled = pattern_packing.fill_sequences(placed, docs, name, size=256).collect()
-    assert all(len(row.ids) <= 256 for row in filled)
-    total = sum(len(ids) + 1 for _, ids in whole_ids(rows))
-    assert sum(len(row.ids) for row in filled) == total and len(filled) <= 1.02 * total / 256 + 1
-    sequences, back = {row.sequence_id: row.ids for row in filled}, {}
-    for row in sorted(placed.collect(), key=lambda r: (r.doc_id, r.sequence_id, r.offset)):
-        back[row.doc_id, row.start] = sequences[row.sequence_id][row.offset : row.offset + row.length]
-    for doc, ids in whole_ids(rows):
-        assert [t for (d, _), own in sorted(back.items()) if d == doc for t in own] == [*ids, 0]
+    placed = pattern_packing.pack_documents(docs, name, f"{scratch}/a", size=256, with_ids=True).collect()
+    ends = {}
+    for row in sorted(placed, key=lambda r: (r.sequence_id, r.offset)):
+        assert row.offset == ends.get(row.sequence_id, 0) and row.length == len(row.ids) <= 256
+        assert row.ids_crc32 == zlib.crc32(np.array(row.ids, "<u4").tobytes())
+        ends[row.sequence_id] = row.offset + row.length
+    pieces = sorted((row.doc_id, row.start, row.ids) for row in placed)
+    expected = sorted((doc, at, [*ids, 0][at : at + 256]) for doc, ids in whole_ids(rows) for at in range(0, len(ids) + 1, 256))
+    assert pieces == expected
+    total = sum(ends.values())
+    assert max(ends.values()) <= 256 and len(ends) <= 1.02 * total / 256 + 1
     assert pattern_packing.pack_documents(docs.limit(0), name, f"{scratch}/b").count() == 0
 
 
+def test_filled_sequences_hold_every_row(spark, scratch):
+    """Repeated rows and rows without an id too."""
+    rows = [(1, "a b c"), (1, "a b c"), (1, "d e"), (None, "f " * 40), (None, None), (None, None), (2, "")]
+    name = tokens.default_tokenizer()
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("ids", F.lit("clash"))
+    stretches = []
+    for row in pattern_packing.fill_sequences(docs, name, scratch, size=16).collect():
+        assert len(row.ids) <= 16
+        stretches += [(str(doc), row.ids[a:b]) for doc, a, b in zip(row.doc_id, row.offset, [*row.offset[1:], len(row.ids)])]
+    assert sorted(stretches) == sorted((str(doc), [*ids, 0][at : at + 16]) for doc, ids in whole_ids(rows) for at in range(0, len(ids) + 1, 16))
+
+
 def test_plans_use_every_length_exactly():
     rng = np.random.default_rng(2)
     for size in (7, 64, 300):
