@@ -36,8 +36,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Places every document's tokens in sequences of 2048."""
-    return pattern_packing.pack_documents(docs, tokens.default_tokenizer(), workspace.new_folder(spark, "packing"))
+    """Fills sequences of 2048 tokens with the documents."""
+    return pattern_packing.fill_sequences(docs, tokens.default_tokenizer(), workspace.new_folder(spark, "packing"))
 
 
 STAGES = [
