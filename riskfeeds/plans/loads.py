@@ -112,7 +112,8 @@ def quarantine(payloads: DataFrame, warehouse: str, feeds) -> None:
     sinks.ensure_table(spark, f"{target}/feed={feeds[0]}", schema)
     folder = F.concat_ws("/", *(F.concat(F.lit(f"{key}="), F.col(key)) for key in keys))
     folders = lambda df: {row[0] for row in df.select(folder).distinct().collect()}  # one for each feed and day
-    before = folders(spark.read.schema(rejected.schema).parquet(target))
+    # Other loads may be replacing the folders of their feeds at the same time.
+    before = folders(spark.read.schema(rejected.schema).parquet(target).filter(F.col("feed").isin(*feeds)))
     for own in before & folders(landed_rows) if before else ():
         sinks.empty_folder(spark, f"{target}/{own}", schema)
     (

@@ -21,9 +21,15 @@ def _fresh(spark: SparkSession, name: str) -> str:
     return workspace.new_folder(spark, name)
 
 
+def _write_summary(spark: SparkSession, warehouse: str, result: loads.LoadResult) -> None:
+    summary = spark.createDataFrame([tuple(row) for row in result.summary], loads.SUMMARY_SCHEMA)
+    summary.coalesce(1).write.parquet(f"{warehouse}/load_summary")
+
+
 def _load_and_read(spark: SparkSession, root: str, domain: str) -> DataFrame:
+    """The raw table after one load of every landed day. The load's summary is written beside it."""
     warehouse = _fresh(spark, f"load_{domain}")
-    loads.load_domain(spark, root, warehouse, domain, None, FIXED)
+    _write_summary(spark, warehouse, loads.load_domain(spark, root, warehouse, domain, None, FIXED))
     return loads.read_raw_or_empty(spark, warehouse, loads.DOMAIN_TABLES[domain])
 
 
@@ -83,8 +89,7 @@ def refresh_country_reference(spark: SparkSession, root: str) -> DataFrame:
     warehouse = _fresh(spark, "countries")
     result = loads.refresh_countries(spark, root, warehouse, None, FIXED)
     if result:
-        summary = spark.createDataFrame([tuple(row) for row in result.summary], loads.SUMMARY_SCHEMA)
-        summary.write.parquet(f"{warehouse}/load_summary")
+        _write_summary(spark, warehouse, result)
     return loads.read_raw_or_empty(spark, warehouse, "raw_country_reference")
 
 
