@@ -20,9 +20,12 @@ from pyspark.sql import functions as F
 
 WORD = re.compile(r"[^\W_]+")
 #: Share of trial passages, with all allowed edits, that must be found, and how many are tried for each length.
-RECALL, TRIALS = 0.995, 400
+RECALL, TRIALS = 0.98, 400
 #: Size of the table that tells which first two notes occur.
 PAIRS = 2**20
+#: Different places that a key's notes must come from. Of ten words with two edits, three in a row are unchanged.
+PLACES = 3
+MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Items that are searched for in one pass over the documents.
 ITEMS_A_PASS = 20_000
 #: Texts whose windows are looked up together.
@@ -80,24 +83,31 @@ class Walk:
 
     def read(self, text: np.ndarray, begins: np.ndarray, known: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """Keys of the windows of ``text`` that begin at ``begins``, and their beginnings; none for windows that
-        the text's end cuts short. With ``known``, only windows whose first two notes some item has."""
+        the text's end cuts short, or whose notes are of too few words: common words would meet everywhere. With ``known``, only windows whose first two notes some item has."""
         at, key, done = begins, text[begins].astype(np.uint64), 0
+        places = np.ones(len(begins), np.int8)
         for place, step in enumerate(self.sampled.tolist()):
+            before = at
             for move in self.moves[done:step]:
                 at = at + move[text[at]]
-            done, note = step, text[at]
-            key = key * np.uint64(0x9E3779B97F4A7C15) + note.astype(np.uint64)
+            done, note, places = step, text[at], places + (at > before)
+            key = key * MIX + note.astype(np.uint64)
             on = note > 0
             if known and not place:
                 on &= self.pairs[key % np.uint64(PAIRS)]
-            at, key, begins = at[on], key[on], begins[on]
-        return key, begins
+            at, key, begins, places = at[on], key[on], begins[on], places[on]
+        enough = places >= min(PLACES, len(self.sampled) + 1)
+        return key[enough], begins[enough]
 
     def file(self, text: np.ndarray, windows: np.ndarray) -> None:
         """Files all windows of the items in ``text``; ``windows`` has item and place of each word."""
-        first = Walk(self.moves, self.sampled[:1]).read(text, np.flatnonzero(text))[0]
-        self.pairs = np.ones(PAIRS, bool) if not len(self.sampled) else np.zeros(PAIRS, bool)
-        self.pairs[first % np.uint64(PAIRS)] = True
+        # A first pair may be of one word.
+        begins = np.flatnonzero(text)
+        at = begins
+        for move in self.moves[: self.sampled[0] if len(self.sampled) else 0]:
+            at = at + move[text[at]]
+        self.pairs = np.zeros(PAIRS, bool)
+        self.pairs[(text[begins].astype(np.uint64) * MIX + text[at].astype(np.uint64)) % np.uint64(PAIRS)] = True
         keys, begins = self.read(text, np.flatnonzero(text))
         order = np.argsort(keys, kind="stable")
         self.keys, counts = np.unique(keys, return_counts=True)
@@ -177,7 +187,8 @@ class ItemIndex:
                 index.spare.append(allowed_edits(len(words), similarity))
         # More items need longer keys; short items have room for few notes.
         most = 3 + int(np.ceil(np.log10(1 + sum(map(len, index.items))) / 2))
-        notes = np.array([min(most, max(1, len(own) // 3)) for own in index.items])
+        unchanged = [-(-(len(own) - edits) // (edits + 1)) for own, edits in zip(index.items, index.spare)]
+        notes = np.array([max(min(PLACES, run), min(most, len(own) // 3)) for own, run in zip(index.items, unchanged)], np.int64)
         for samples in np.unique(notes).tolist():
             numbers = np.flatnonzero(notes == samples).tolist()
             index.walks += walks([index.items[k] for k in numbers], numbers, samples, len(vocabulary), similarity, recall)
