@@ -155,3 +155,20 @@ def country_versions(profiles: DataFrame, records: DataFrame) -> DataFrame:
     return changed.select(
         "country_code", *values, F.col("pipeline_date").alias("valid_from"), F.lead("pipeline_date").over(by_day).alias("valid_to")
     )
+
+
+def conflict_country_context(staged: DataFrame, versions: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Each disruptive event beside each tracked country that takes part in it, as that country was known on
+    the event's day: the row of ``country_versions`` that held then, or NULLs before the first.
+
+    Copies of an event count once, before the join. Versions are few (a country's changes), and at
+    most one of a country holds on a day, so the join adds no rows.
+    """
+    event = F.struct("event_date", "event_type", "severity_level")
+    sides = staged.select("event_id", event.alias("e"), F.explode(F.array("actor1_country", "actor2_country")).alias("country_code"))
+    involved = keep_tracked(sides, watchlist).groupBy("event_id", "country_code").agg(F.min("e").alias("e")).select("event_id", "country_code", "e.*")
+    known = versions.select(
+        F.col("country_code").alias("_code"), "country_name", "population", "gdp_usd", "trade_pct_of_gdp", "valid_from", "valid_to"
+    )
+    held = (F.col("valid_from") <= F.col("event_date")) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("event_date")))
+    return involved.join(known, (F.col("country_code") == F.col("_code")) & held, "left").drop("_code", "valid_to")

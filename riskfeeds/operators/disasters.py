@@ -13,14 +13,15 @@ RAW_COLUMNS = (
 )
 
 
-def disaster_alerts(payloads: DataFrame, feed: str = "gdacs") -> DataFrame:
+def disaster_alerts(payloads: DataFrame, feed: str = "gdacs", keys: tuple[str, ...] = ("pipeline_date",)) -> DataFrame:
     """One alert row per RSS ``item``. Each field is the trimmed text of the item's first
     direct child of that name; a missing, empty or blank child is missing and takes its
-    default. A body that would be rejected as malformed yields no rows."""
+    default. A body that would be rejected as malformed yields no rows. ``keys`` are the
+    columns of the response that its alerts keep."""
     parsed = landed.answered(payloads, feed).filter(landed.one_xml_element(F.col("body"))).select(
-        "pipeline_date", landed.xml_parse(F.col("body")).alias("x")
+        *keys, landed.xml_parse(F.col("body")).alias("x")
     ).filter(F.col(f"x.{schemas.CORRUPT_RECORD}").isNull())
-    items = parsed.select("pipeline_date", F.explode("x.channel.item").alias("i"))
+    items = parsed.select(*keys, F.explode("x.channel.item").alias("i"))
 
     def child(name):
         return text.blank_to_null(F.get(F.col("i")[name], 0))
@@ -37,7 +38,7 @@ def disaster_alerts(payloads: DataFrame, feed: str = "gdacs") -> DataFrame:
         numbers.finite_double(child("geo:long")).alias("longitude"),
         F.coalesce(child("gdacs:country"), F.lit(catalogues.UNKNOWN)).alias("country"),
         F.lit(catalogues.SOURCE_GDACS).alias("source"),
-        "pipeline_date",
+        *keys,
     )
 
 

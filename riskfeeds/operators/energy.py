@@ -1,6 +1,6 @@
 """Energy statistics: current and legacy API responses, fallback, newest period."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskfeeds import catalogues, schemas
@@ -92,3 +92,26 @@ def attach_energy_series(df: DataFrame, catalogue: DataFrame, feed: str = catalo
 def energy_rows(payloads: DataFrame, catalogue: DataFrame) -> DataFrame:
     merged = with_fallback(payloads, energy_current(payloads), energy_legacy(payloads))
     return attach_energy_series(latest_observation(merged), catalogue)
+
+
+def energy_revisions(merged: DataFrame, catalogue: DataFrame, feed: str = catalogues.ENERGY_FEED) -> DataFrame:
+    """How each series' figure for a period changed after its first report, from ``with_fallback`` rows.
+
+    Periods written with and without dashes are the same; others than dates are left out. Of several
+    values on one run day the largest counts, so repeated responses change nothing. A series
+    listed more than once takes its smallest name.
+    """
+    period = F.coalesce(dates.iso_to_date(F.col("period")), dates.yyyymmdd_to_date(F.col("period")))
+    series = catalogue.filter(F.col("feed") == feed).groupBy("series_id").agg(F.min("series_name").alias("series_name"))
+    figures = merged.withColumn("period", period).filter(F.col("period").isNotNull() & F.col("value").isNotNull())
+    daily = figures.join(series, "series_id").groupBy("series_id", "series_name", "period", "pipeline_date").agg(F.max("value").alias("value"))
+    in_order = Window.partitionBy("series_id", "series_name", "period").orderBy("pipeline_date")
+    report = F.struct("pipeline_date", "value")
+    figure = daily.withColumn("before", F.lag("value").over(in_order)).groupBy("series_id", "series_name", "period").agg(
+        F.min(report).alias("first"), F.max(report).alias("last"), F.count_if(F.col("value") != F.col("before")).alias("revisions")
+    )
+    change = F.try_divide(100 * (F.col("last.value") - F.col("first.value")), F.col("first.value"))
+    return figure.select(
+        "series_id", "series_name", "period", F.col("first.pipeline_date").alias("first_reported"), F.col("last.pipeline_date").alias("last_reported"),
+        F.col("first.value").alias("first_value"), F.col("last.value").alias("last_value"), "revisions", change.alias("revision_pct"),
+    )

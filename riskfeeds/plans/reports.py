@@ -6,10 +6,10 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskfeeds.operators import asof, countries, graph, impact, quakes, quality, reports, sketches, threats
+from riskfeeds.operators import asof, countries, energy, graph, hot_zones, impact, quakes, quality, reports, sketches, threats
 from riskfeeds.operators import conflict as conflict_ops
 from riskfeeds.plans import conflict, warehouse
-from riskfeeds.plans.feeds import latest_metadata_day
+from riskfeeds.plans.feeds import country_history, energy_with_fallback, latest_metadata_day
 from riskfeeds.sources import tables
 
 
@@ -196,3 +196,17 @@ def match_reported_quakes(spark: SparkSession, root: str) -> DataFrame:
 
 def supply_threat_prices(spark: SparkSession, root: str) -> DataFrame:
     return asof.supply_threat_prices(region_threats(spark, root), price_daily_change(spark, root))
+
+
+def conflict_hot_zones(spark: SparkSession, root: str) -> DataFrame:
+    return hot_zones.hot_zones(_staged(spark, root))
+
+
+def energy_revisions(spark: SparkSession, root: str) -> DataFrame:
+    return energy.energy_revisions(energy_with_fallback(spark, root), tables.series_catalogue(spark, root))
+
+
+def conflict_country_context(spark: SparkSession, root: str) -> DataFrame:
+    return countries.conflict_country_context(
+        _staged(spark, root), country_history(spark, root), tables.country_watchlist(spark, root)
+    )

@@ -13,6 +13,7 @@ DATE = T.DateType()
 INT = T.IntegerType()
 TIMESTAMP = T.TimestampType()
 BOOLEAN = T.BooleanType()
+BINARY = T.BinaryType()
 
 
 def struct(*fields: tuple[str, T.DataType]) -> T.StructType:
