@@ -10,7 +10,7 @@ from riskfeeds import schemas
 from riskfeeds.operators import countries, energy
 from riskfeeds.plans import actor_days, conflict
 from riskfeeds.sources import tables
-from riskfeeds.streaming import common, silences
+from riskfeeds.streaming import common, episodes, silences
 from tests.test_streaming import write_one_file
 from tests.test_threats import day
 
@@ -114,3 +114,32 @@ def test_silent_alerts_survive_restarts(spark, scratch):
     expected = plain_silences(good)
     assert len(expected) > 10
     assert sorted(map(tuple, silences.silences(spark, base).collect())) == expected
+
+
+def test_episodes_in_any_order_of_arrival(spark, scratch):
+    rng, codes = random.Random(7), ["AAA", "BBB", "CCC", None]
+    events = [(str(k), day(rng.randrange(200)), rng.choice([None, -10.0, -2.5]), rng.choice(codes), rng.choice(codes)) for k in range(240)]
+    expected, dated = [], {}
+    for _, when, score, *sides in events:
+        if None not in sides and sides[0] != sides[1]:
+            dated.setdefault(tuple(sorted(sides)), []).append((when, score))
+    for pair, own in dated.items():
+        runs = []
+        for when, score in sorted(own, key=lambda e: e[0]):
+            if not runs or (when - runs[-1][-1][0]).days > 7:
+                runs.append([])
+            runs[-1].append((when, score))
+        expected += [(*pair, run[0][0], run[-1][0], len(run), min((s for _, s in run if s is not None), default=None)) for run in runs]
+    assert len(expected) > 15
+
+    schema = "event_id string, event_date date, goldstein_scale double, actor1_country string, actor2_country string"
+    rows = events + events[:60]
+    rng.shuffle(rows)
+    folder, base = f"{scratch}/in", f"{scratch}/table"
+    os.makedirs(folder)
+    for i in range(4):  # the stream stops after the second file
+        write_one_file(spark, spark.createDataFrame(rows[i * 75 : (i + 1) * 75], schema), f"{folder}/f{i}.parquet", i)
+        if i in (1, 3):
+            stream = common.read_stream(spark, folder, spark.createDataFrame([], schema).schema, max_files_per_trigger=1)
+            common.run_to_end(episodes.start_episodes(stream, base, f"{scratch}/checkpoint"))
+    assert sorted(map(tuple, episodes.episodes(spark, base).collect()), key=str) == sorted(expected, key=str)
