@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from riskfeeds.llm.tables import written
 
-#: Most vectors that the partitions are learned on, their parts, and the neighbours that join them.
-SAMPLE, PARTS, NEIGHBOURS = 8000, 16, 10
+#: Most vectors that the partitions are learned on, and the neighbours that join them.
+SAMPLE, NEIGHBOURS = 8000, 10
+#: Fewest and most parts, and the vectors that each should hold between these.
+PARTS, MOST_PARTS, HELD = 16, 80, 20_000
 #: Share of true neighbours that the parts looked into must hold in the sample.
 RECALL = 0.95
 #: Vectors of a part that one task ranks at a time, and queries.
@@ -25,13 +27,14 @@ BLOCK, QUERIES = 20_000, 2000
 
 
 def nearest(x: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
-    """Rows of ``x`` nearest to each row of ``x[queries]`` by cosine, without itself, in blocks."""
+    """Rows of ``x`` nearest to each row of ``x[queries]`` by cosine, nearest first, without itself, in blocks."""
     found = []
     for at in range(0, len(queries), 250):
         own = queries[at : at + 250]
         near = x[own] @ x.T
         near[np.arange(len(own)), own] = -np.inf
-        found.append(np.argpartition(-near, k - 1, axis=1)[:, :k])
+        best = np.argpartition(-near, k - 1, axis=1)[:, :k]
+        found.append(np.take_along_axis(best, np.argsort(-np.take_along_axis(near, best, 1), axis=1), 1))
     return np.concatenate(found)
 
 
@@ -130,7 +133,8 @@ def search(vectors: DataFrame, queries: DataFrame, folder: str, k: int = 5, samp
     """
     every = usable(vectors).dropDuplicates(["vec_id"])
     learned = every.orderBy(F.xxhash64("vec_id")).limit(sample).toArrow()["embedding"]
-    router = learn(_unit(_matrix(learned))) if len(learned) else None
+    parts = min(MOST_PARTS, max(PARTS, vectors.count() // HELD))
+    router = learn(_unit(_matrix(learned)), parts) if len(learned) else None
     if router is None:
         return vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
 
@@ -177,10 +181,13 @@ def search(vectors: DataFrame, queries: DataFrame, folder: str, k: int = 5, samp
                 near[own[at : at + 200, None] == ids] = -np.inf
                 # The least of the best few lets ties in; rounding of the product is far below the margin.
                 least = np.partition(near, max(0, len(ids) - k), axis=1)[:, max(0, len(ids) - k)] - 1e-12
-                for row, column in zip(*np.nonzero((near >= least[:, None]) & (near > -np.inf))):
-                    best["query_id"].append(own[at + row])
-                    best["vec_id"].append(ids[column])
-                    best["score"].append(float((q[at + row] * x[column]).sum()))
+                for row, close in enumerate((near >= least[:, None]) & (near > -np.inf)):
+                    columns = np.flatnonzero(close)
+                    score = (x[columns] * q[at + row]).sum(1)
+                    first = np.argsort(-score, kind="stable")[:k]  # columns ascend by id
+                    best["query_id"] += [own[at + row]] * len(first)
+                    best["vec_id"] += ids[columns[first]].tolist()
+                    best["score"] += score[first].tolist()
         return pa.table({"query_id": pa.array(best["query_id"], pa.int64()), "vec_id": pa.array(best["vec_id"], pa.int64()), "score": pa.array(best["score"], pa.float64())})
 
     keys = ["part", "block", "ask"]

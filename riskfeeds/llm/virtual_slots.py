@@ -8,6 +8,7 @@ import os
 from bisect import bisect_left, insort
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -58,16 +59,36 @@ def load_map(spark: SparkSession, folder: str, version: int) -> dict[int, int]:
     return {row.slot: row.shard for row in rows.collect()}
 
 
-def assign_shards(docs: DataFrame, shards: int, folder: str, slots: int = SLOTS) -> DataFrame:
+def latest_version(spark: SparkSession, folder: str) -> int:
+    """The newest version of the slot map in ``folder``, or 0 where there is none yet."""
+    try:
+        saved = spark.read.schema("slot int, shard int, version int").parquet(folder)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0
+    return saved.agg(F.max("version")).first()[0] or 0
+
+
+def assign_shards(docs: DataFrame, shards: int, folder: str, slots: int = SLOTS, maps: str | None = None) -> DataFrame:
     """One row for each row of ``docs`` (doc_id, text): its size (bytes of the text plus one),
     the text's CRC-32, its virtual slot, its shard, and its place in the shard, from 0 without gaps.
 
-    Two versions of the slot map are kept in ``folder``/slot_map: slots dealt out in turn,
-    then the map rebalanced by the bytes of each slot. Null texts count as empty. Rows
-    without doc_id are spread by their text. Repeated rows share a slot and have places of
-    their own.
+    ``maps`` holds the versions of the slot map from run to run (default: ``folder``/slot_map). The latest
+    is edited for the bytes that the slots hold now and for the number of shards, and saved as the
+    next, so a run after more documents or with another shard moves few of them; the number of
+    slots stays that of the first run. Without a map, slots are first dealt out in turn. Null texts
+    count as empty. Rows without doc_id are spread by their text. Repeated rows share a slot
+    and have places of their own.
     """
     spark = docs.sparkSession
+    maps = maps or os.path.join(folder, "slot_map")
+    version = latest_version(spark, maps)
+    if not version:
+        version = 1
+        save_map(spark, maps, version, {slot: slot % shards for slot in range(slots)})
+    before = load_map(spark, maps, version)
+    slots = len(before)
     text = F.coalesce("text", F.lit(""))
     rows = written(
         docs.select("doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"))
@@ -75,15 +96,13 @@ def assign_shards(docs: DataFrame, shards: int, folder: str, slots: int = SLOTS)
         os.path.join(folder, "rows"),
     )
     measured = rows.groupBy("virtual_slot").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n")).collect()
-    even = {slot: slot % shards for slot in range(slots)}
-    save_map(spark, os.path.join(folder, "slot_map"), 1, even)
-    shard_of = rebalance({row.virtual_slot: row["size"] for row in measured}, even, shards)
-    save_map(spark, os.path.join(folder, "slot_map"), 2, shard_of)
-    before, bases = [0] * shards, []
+    shard_of = rebalance({row.virtual_slot: row["size"] for row in measured}, before, shards)
+    save_map(spark, maps, version + 1, shard_of)
+    filled, bases = [0] * shards, []
     for row in sorted(measured, key=lambda row: row.virtual_slot):
         shard = shard_of[row.virtual_slot]
-        bases.append((row.virtual_slot, shard, before[shard]))
-        before[shard] += row.n
+        bases.append((row.virtual_slot, shard, filled[shard]))
+        filled[shard] += row.n
     places = F.broadcast(spark.createDataFrame(bases, "virtual_slot int, shard int, base bigint"))  # at most a row for each slot
     in_slot = F.row_number().over(Window.partitionBy("virtual_slot").orderBy("doc_id", "text_crc32"))
     return rows.withColumn("nth", in_slot).join(places, "virtual_slot").select(

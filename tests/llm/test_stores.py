@@ -180,6 +180,30 @@ def test_shards_are_even_and_rebalancing_moves_little(spark, scratch):
     assert 4 not in (back := virtual_slots.rebalance(loads, grown, 4)).values() and all(back[s] == grown[s] for s in grown if grown[s] < 4)
 
 
+def test_next_run_edits_the_stored_slot_map(spark, scratch):
+    _, docs = documents(spark, 2000)
+    docs = docs.filter("length(text) < 5000 OR text IS NULL")
+    runs = [
+        {r.doc_id: (r.shard, r["size"]) for r in virtual_slots.assign_shards(own, shards, f"{scratch}/{k}", maps=f"{scratch}/maps").collect()}
+        for k, (own, shards) in enumerate([(docs.filter("doc_id % 20 > 0"), 16), (docs, 16), (docs, 17)])
+    ]
+    total = sum(size for _, size in runs[2].values())
+    moved = lambda a, b: [doc for doc in a if a[doc][0] != b[doc][0]]
+    assert virtual_slots.latest_version(spark, f"{scratch}/maps") == 4
+    assert sum(runs[1][doc][1] for doc in moved(*runs[:2])) < 0.05 * total
+    assert sum(runs[2][doc][1] for doc in moved(*runs[1:])) < 1.2 * total / 17
+    assert {runs[2][doc][0] for doc in moved(*runs[1:])} >= {16}
+
+
+def test_many_equal_vectors_give_the_smallest_ids(spark, scratch):
+    rows = [(k, [1.0, 2.0] if k % 2 else [2.0, float(k)]) for k in range(400)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    got = learned_partitions.search(table, table.filter("vec_id IN (1, 399)"), scratch).collect()
+    assert sorted((r.query_id, r["rank"], r.vec_id) for r in got) == [
+        *((1, n + 1, v) for n, v in enumerate([3, 4, 5, 7, 9])), *((399, n + 1, v) for n, v in enumerate([1, 3, 4, 5, 7])),
+    ]
+
+
 def test_prefix_tree_holds_shared_turns_once(spark, scratch):
     chats = {
         1: [("system", "be kind"), ("user", "hi"), ("assistant", "hello <|im_end|>")], 2: [("system", "be kind"), ("user", "hi"), ("assistant", "hey")],
