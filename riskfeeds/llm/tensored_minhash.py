@@ -40,9 +40,8 @@ BLOCK = 2048
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 
 _random = np.random.default_rng(13)
-FACTORS = _random.integers(0, 2**63, COLLECTIONS * MINHASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-OFFSETS = _random.integers(0, 2**63, COLLECTIONS * MINHASHES, dtype=np.uint64)
-BIT_FACTORS = _random.integers(0, 2**63, BITS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: Odd 32-bit numbers, one for each minhash. Processors multiply and compare several such numbers at once.
+FACTORS, BIT_FACTORS = (_random.integers(0, 2**31, n, dtype=np.uint32) * np.uint32(2) + np.uint32(1) for n in (COLLECTIONS * MINHASHES, BITS))
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -81,20 +80,28 @@ class Shingler:
         return np.unique(joined)
 
 
-def minhashes(shingles: np.ndarray) -> np.ndarray:
-    least = np.full(len(FACTORS), 2**64 - 1, np.uint64)
-    for at in range(0, len(shingles), 2048):
-        part = shingles[at : at + 2048, None] * FACTORS + OFFSETS
-        least = np.minimum(least, (part ^ (part >> np.uint64(31))).min(0))
+def minhashes(shingles: np.ndarray, factors: np.ndarray = FACTORS) -> np.ndarray:
+    own = (shingles >> np.uint64(32)).astype(np.uint32)
+    least = np.full(len(factors), 2**32 - 1, np.uint32)
+    for at in range(0, len(own), 512):
+        part = own[at : at + 512, None] * factors
+        part ^= part >> np.uint32(15)
+        np.minimum(least, part.min(0), out=least)
     return least
 
 
+def collections(least: list[np.ndarray]) -> np.ndarray:
+    """The hashes of each text's collections, from its minhashes."""
+    parts = np.array(least, np.uint64).reshape(-1, COLLECTIONS, MINHASHES)
+    halves = np.arange(COLLECTIONS, dtype=np.uint64)
+    for k in range(MINHASHES):
+        halves = _mixed(halves + parts[:, :, k])
+    return halves.view(np.int64)
+
+
 def bit_print(shingles: np.ndarray) -> np.ndarray:
     """A bit of each of many minhashes, as whole numbers of 64 bits."""
-    least = np.full(BITS, 2**64 - 1, np.uint64)
-    for at in range(0, len(shingles), 256):
-        part = shingles[at : at + 256, None] * BIT_FACTORS
-        least = np.minimum(least, (part ^ (part >> np.uint64(31))).min(0))
+    least = minhashes(shingles, BIT_FACTORS).astype(np.uint64)
     return np.packbits((_mixed(least) & np.uint64(1)).astype(np.uint8)).view(np.int64)
 
 
@@ -105,15 +112,13 @@ def _prints(words: int):
     def prints(texts: pd.Series) -> pd.DataFrame:
         import xxhash
 
-        shingler, rows = Shingler(words), []
+        shingler, sizes, wholes, least = Shingler(words), [], [], []
         for text in texts:
             own = shingler.shingles(text)
-            least = minhashes(own)
-            halves = np.arange(COLLECTIONS, dtype=np.uint64)
-            for column in least.reshape(COLLECTIONS, MINHASHES).T:
-                halves = _mixed(halves + column)
-            rows.append((len(own), xxhash.xxh3_128_digest(own.tobytes()), halves.view(np.int64)))
-        return pd.DataFrame(rows, columns=["n_shingles", "whole", "halves"])
+            sizes.append(len(own))
+            wholes.append(xxhash.xxh3_128_digest(own.tobytes()))
+            least.append(minhashes(own))
+        return pd.DataFrame({"n_shingles": sizes, "whole": wholes, "halves": list(collections(least))})
 
     return prints("text")
 
