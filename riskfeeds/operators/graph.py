@@ -41,6 +41,9 @@ def written_round(df: DataFrame, progress=None):
     round. A written table also starts a fresh plan: ``checkpoint()`` keeps the plan's
     constraints, which grow with every round of these self-referencing updates.
 
+    The table grows with the input, so joins sort and merge it: broadcasts would gather it in
+    the driver, once for every join of every round.
+
     With ``progress`` (a boolean column), also returns how many rows satisfy it,
     counted while writing, so a round needs no separate job to test convergence."""
     folder = workspace.new_folder(df.sparkSession, "graph_round")
@@ -49,7 +52,7 @@ def written_round(df: DataFrame, progress=None):
         observed = Observation(f"graph_progress_{uuid.uuid4().hex}")
         df = df.observe(observed, F.count_if(progress).alias("n"))
     df.write.parquet(folder)
-    table = df.sparkSession.read.schema(df.schema).parquet(folder)
+    table = df.sparkSession.read.schema(df.schema).parquet(folder).hint("merge")
     if observed is None:
         return table
     return table, observed.get["n"]

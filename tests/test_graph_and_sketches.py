@@ -192,3 +192,11 @@ def test_border_jobs_on_landed_metadata_match_a_python_search(spark, data_dir):
         expected[node] = min(reach) if reach else (None, None)
     got = {r[0]: (r[1], r[2]) for r in reports.hotspot_border_distance(spark, root).collect()}
     assert got == expected
+
+
+def test_joins_of_written_rounds_gather_nothing_in_the_driver(spark):
+    one, other = (graph.written_round(spark.range(n).withColumnRenamed("id", "node")) for n in (9, 5))
+    for joined in (one.join(other.groupBy("node").count(), "node"), one.join(other, "node", "left_anti")):
+        assert joined.count() in (4, 5)
+        joined.collect()
+        assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
