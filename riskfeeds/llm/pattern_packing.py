@@ -15,7 +15,6 @@ import zlib
 from bisect import bisect_left, insort
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -120,20 +119,25 @@ def cut_documents(docs: DataFrame, tokenizer: str, size: int, end_id: int, with_
     end = np.array([end_id], "<u4").tobytes()
     kind = "array<struct<length:bigint,ids_crc32:bigint" + ",ids:array<int>" * with_ids + ">>"
 
-    @F.pandas_udf(kind)
-    def pieces(text: pd.Series) -> pd.Series:
+    @F.arrow_udf(kind)
+    def pieces(texts: pa.Array) -> pa.Array:
+        # The ids of all texts share one buffer; lists of them would take several times its memory.
         encode = encoder(tokenizer).encode
-
-        def cut(one):
-            coded = encode(one) + end
-            parts = [coded[at : at + 4 * size] for at in range(0, len(coded), 4 * size)]
-            return [
-                {"length": len(p) // 4, "ids_crc32": zlib.crc32(p)}
-                | ({"ids": np.frombuffer(p, "<i4")} if with_ids else {})
-                for p in parts
-            ]
-
-        return text.map(cut)
+        ids, lengths, sums, ends = bytearray(), [], [], [0]
+        for text in texts:
+            coded = encode(text.as_py()) + end
+            for at in range(0, len(coded), 4 * size):
+                part = coded[at : at + 4 * size]
+                lengths.append(len(part) // 4)
+                sums.append(zlib.crc32(part))
+            ends.append(len(lengths))
+            if with_ids:
+                ids += coded
+        columns = {"length": pa.array(lengths, pa.int64()), "ids_crc32": pa.array(sums, pa.int64())}
+        if with_ids:
+            flat = pa.Array.from_buffers(pa.int32(), len(ids) // 4, [None, pa.py_buffer(ids)])
+            columns["ids"] = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *lengths]), pa.int32()), flat)
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(list(columns.values()), list(columns)))
 
     cut = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select("doc_id", F.posexplode(pieces("text")).alias("piece", "own"))
     return cut.select("doc_id", "piece", (F.col("piece").cast("bigint") * size).alias("start"), "own.*")
@@ -169,14 +173,11 @@ def pack_documents(docs: DataFrame, tokenizer: str, folder: str, size: int = 204
     most = int(counts.sum()) + 1
     by_rank = length * most + rank
 
-    def place(batches):
-        for batch in batches:
-            wanted = batch.column("length").to_numpy() * most + batch.column("rank").to_numpy()
-            slot = np.searchsorted(by_rank, wanted, "right") - 1
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(sequence[slot] + wanted - by_rank[slot]), pa.array(offset[slot])],
-                [*batch.schema.names[:-1], "sequence_id", "offset"],
-            )
+    @F.arrow_udf("sequence_id bigint, offset bigint")
+    def place(lengths: pa.Array, ranks: pa.Array) -> pa.Array:
+        wanted = lengths.to_numpy(zero_copy_only=False) * most + ranks.to_numpy(zero_copy_only=False)
+        slot = np.searchsorted(by_rank, wanted, "right") - 1
+        return pa.StructArray.from_arrays([pa.array(sequence[slot] + wanted - by_rank[slot]), pa.array(offset[slot])], ["sequence_id", "offset"])
 
     groups = max(64, int(counts.sum()) // GROUP_ROWS)
     grouped = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups)))
@@ -186,8 +187,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, folder: str, size: int = 204
     own = F.row_number().over(Window.partitionBy("length", "part").orderBy("doc_id", "piece"))
     ranked = grouped.withColumn("own", own).join(before.drop("count"), ["length", "part"])
     ranked = ranked.select(*pieces.columns, (F.col("before") + F.col("own") - 1).alias("rank"))
-    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema)
-    return ranked.mapInArrow(place, f"{kinds}, sequence_id bigint, offset bigint")
+    return ranked.withColumn("to", place("length", "rank")).select(*pieces.columns, "to.sequence_id", "to.offset")
 
 
 def fill_sequences(docs: DataFrame, tokenizer: str, folder: str, size: int = 2048, end_id: int = 0) -> DataFrame:

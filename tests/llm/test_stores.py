@@ -138,6 +138,13 @@ def test_filled_sequences_hold_every_row(spark, scratch):
     assert sorted(stretches) == sorted((str(doc), [*ids, 0][at : at + 16]) for doc, ids in whole_ids(rows) for at in range(0, len(ids) + 1, 16))
 
 
+def test_tokens_stay_out_of_python_when_pieces_are_placed(spark, scratch):
+    _, docs = documents(spark)
+    placed = pattern_packing.pack_documents(docs, tokens.default_tokenizer(), scratch, size=256, with_ids=True)
+    plan = placed._jdf.queryExecution().optimizedPlan().toString()
+    assert "place(length" in plan and "MapInArrow" not in plan
+
+
 def test_plans_use_every_length_exactly():
     rng = np.random.default_rng(2)
     for size in (7, 64, 300):
