@@ -16,11 +16,12 @@ from bisect import bisect_left, insort
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskfeeds.llm.tables import written
-from riskfeeds.llm.tokens import encoder
+from riskfeeds.llm.tokens import encoder, largest_id
 
 #: Steps of the least-squares fit.
 STEPS = 200
@@ -115,9 +116,10 @@ def _best_fit(left: np.ndarray, size: int) -> list[tuple[int, tuple[int, ...]]]:
 def cut_documents(docs: DataFrame, tokenizer: str, size: int, end_id: int, with_ids: bool = False) -> DataFrame:
     """Pieces of at most ``size`` tokens: doc_id, piece, start, length, ids_crc32 and, if asked
     for, the ids. A document is its text's tokens and ``end_id``; only longer ones are cut.
-    A null or empty text is ``end_id`` alone."""
+    A null or empty text is ``end_id`` alone. Ids that all fit 16 bits are stored as such: see ``whole_ids``."""
     end = np.array([end_id], "<u4").tobytes()
-    kind = "array<struct<length:bigint,ids_crc32:bigint" + ",ids:array<int>" * with_ids + ">>"
+    short = with_ids and max(end_id, largest_id(tokenizer)) < 1 << 16
+    kind = "array<struct<length:bigint,ids_crc32:bigint" + f",ids:array<{'smallint' if short else 'int'}>" * with_ids + ">>"
 
     @F.arrow_udf(kind)
     def pieces(texts: pa.Array) -> pa.Array:
@@ -132,10 +134,10 @@ def cut_documents(docs: DataFrame, tokenizer: str, size: int, end_id: int, with_
                 sums.append(zlib.crc32(part))
             ends.append(len(lengths))
             if with_ids:
-                ids += coded
+                ids += np.frombuffer(coded, "<u4").astype("<u2").tobytes() if short else coded
         columns = {"length": pa.array(lengths, pa.int64()), "ids_crc32": pa.array(sums, pa.int64())}
         if with_ids:
-            flat = pa.Array.from_buffers(pa.int32(), len(ids) // 4, [None, pa.py_buffer(ids)])
+            flat = pa.Array.from_buffers(pa.int16() if short else pa.int32(), sum(lengths), [None, pa.py_buffer(ids)])
             columns["ids"] = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *lengths]), pa.int32()), flat)
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(list(columns.values()), list(columns)))
 
@@ -143,6 +145,11 @@ def cut_documents(docs: DataFrame, tokenizer: str, size: int, end_id: int, with_
     return cut.select("doc_id", "piece", (F.col("piece").cast("bigint") * size).alias("start"), "own.*")
 
 
+def whole_ids(ids: Column, kind: T.ArrayType) -> Column:
+    """Ids of ``cut_documents``, stored as ``kind``, as integers. Those of 16 bits are unsigned."""
+    return F.transform(ids, lambda one: one.cast("int").bitwiseAND(0xFFFF)) if kind.elementType == T.ShortType() else ids
+
+
 def pack_documents(docs: DataFrame, tokenizer: str, folder: str, size: int = 2048, end_id: int = 0, with_ids: bool = False) -> DataFrame:
     """Where every piece of every document goes: the columns of ``cut_documents`` and
     sequence_id and offset, the piece's sequence and its place there.
@@ -153,7 +160,11 @@ def pack_documents(docs: DataFrame, tokenizer: str, folder: str, size: int = 204
     are packed as often as they occur; an empty table gives no rows. ``folder`` is a new
     folder for the table of pieces.
     """
-    spark = docs.sparkSession
+    placed = _placed(docs, tokenizer, folder, size, end_id, with_ids)
+    return placed.withColumn("ids", whole_ids(F.col("ids"), placed.schema["ids"].dataType)) if with_ids else placed
+
+
+def _placed(docs: DataFrame, tokenizer: str, folder: str, size: int, end_id: int, with_ids: bool) -> DataFrame:
     pieces = written(cut_documents(docs, tokenizer, size, end_id, with_ids), os.path.join(folder, "pieces"))
     counts = np.zeros(size + 1, np.int64)
     for row in pieces.groupBy("length").count().collect():  # at most a row for each length
@@ -194,6 +205,6 @@ def fill_sequences(docs: DataFrame, tokenizer: str, folder: str, size: int = 204
     """The packed sequences themselves: sequence_id, ids (the tokens), and for each stretch of them its document
     (doc_id, null where the document has none) and where it begins (offset). Every row of ``docs`` is in
     them as often as it occurs. ``folder`` is a new folder for the table of pieces."""
-    placed = pack_documents(docs, tokenizer, folder, size, end_id, with_ids=True)
+    placed = _placed(docs, tokenizer, folder, size, end_id, with_ids=True)  # short ids, as two shuffles carry them
     parts = placed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts"))
-    return parts.select("sequence_id", F.flatten("parts.ids").alias("ids"), "parts.doc_id", "parts.offset")
+    return parts.select("sequence_id", whole_ids(F.flatten("parts.ids"), placed.schema["ids"].dataType).alias("ids"), "parts.doc_id", "parts.offset")

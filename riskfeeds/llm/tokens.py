@@ -69,3 +69,11 @@ class WordEncoder:
 def encoder(path: str) -> WordEncoder:
     """One encoder for each worker process, kept between its tasks."""
     return WordEncoder(path)
+
+
+@lru_cache(maxsize=2)
+def largest_id(path: str) -> int:
+    """The largest id that a tokenizer gives."""
+    from tokenizers import Tokenizer
+
+    return max(Tokenizer.from_file(path).get_vocab().values())

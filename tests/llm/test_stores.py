@@ -138,6 +138,15 @@ def test_filled_sequences_hold_every_row(spark, scratch):
     assert sorted(stretches) == sorted((str(doc), [*ids, 0][at : at + 16]) for doc, ids in whole_ids(rows) for at in range(0, len(ids) + 1, 16))
 
 
+@pytest.mark.parametrize("end_id, kind", [(0, "smallint"), (65_535, "smallint"), (70_000, "int")])
+def test_ids_travel_in_two_bytes_where_they_fit(spark, scratch, end_id, kind):
+    rows, docs = documents(spark)
+    found = pattern_packing.fill_sequences(docs, tokens.default_tokenizer(), scratch, size=256, end_id=end_id).collect()
+    assert spark.read.parquet(f"{scratch}/pieces").schema["ids"].dataType.elementType.simpleString() == kind
+    expected = sorted(one for _, ids in whole_ids(rows) for one in [*ids, end_id])
+    assert max(expected) > 32_767 and sorted(one for row in found for one in row.ids) == expected
+
+
 def test_tokens_stay_out_of_python_when_pieces_are_placed(spark, scratch):
     _, docs = documents(spark)
     placed = pattern_packing.pack_documents(docs, tokens.default_tokenizer(), scratch, size=256, with_ids=True)
