@@ -23,6 +23,8 @@ from riskfeeds.plans.sinks import PARTITION
 
 #: Bytes of data that one file may hold before a day is spread over several.
 FILE_BYTES = 128 * 1024 * 1024
+#: Rows that one task of a merge sorts, about. A file is written by one task, whatever it holds.
+TASK_ROWS = 20_000
 LIST_SCHEMA = f"file string, {PARTITION} date, bytes bigint, records bigint"
 
 
@@ -90,11 +92,12 @@ def compact(spark: SparkSession, table: str, schema: T.StructType, file_bytes: i
     scattered = days.filter("files_before > needed").select(PARTITION, "needed")
     old = before.join(scattered, PARTITION, "left_semi")
     after = before
-    if not old.isEmpty():
+    if records := old.agg(F.sum("records")).first()[0]:
         # Each part of a day lies in one task, which writes it into one file.
         part = F.pmod(F.xxhash64(*[name for name in schema.fieldNames() if name != PARTITION]), F.col("needed"))
         rows = read(spark, table, schema, old).join(F.broadcast(scattered), PARTITION).withColumn("_part", part)
-        merged = _write(rows.repartition(PARTITION, "_part").select(*schema.fieldNames()), table, f"merged-{uuid.uuid4().hex}")
+        tasks = -(-records // TASK_ROWS)
+        merged = _write(rows.repartition(tasks, PARTITION, "_part").select(*schema.fieldNames()), table, f"merged-{uuid.uuid4().hex}")
         _commit(before.join(scattered, PARTITION, "left_anti").unionByName(merged), table, version + 1, batch)
         after = listed(spark, table)
     now = after.groupBy(PARTITION).agg(F.count(F.lit(1)).alias("files_after"))

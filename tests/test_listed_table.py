@@ -49,6 +49,23 @@ def test_large_days_are_spread_over_as_many_files_as_they_need(spark, table):
     assert report[DAYS[2]] == (1, 1) and all(before == 4 and 1 <= after <= 2 for before, after in (report[d] for d in DAYS[:2]))
 
 
+def test_more_rows_are_merged_by_more_tasks(spark, scratch, monkeypatch):
+    days = spark.range(4000).selectExpr("cast(id AS string) AS event_id", "id AS size", "date_add(DATE'2024-01-01', int(id % 40)) AS pipeline_date")
+    for k in range(2):
+        listed_table.add_batch(days, f"{scratch}/table", k)
+    real, most = listed_table._write, []
+
+    def write(df, *args):
+        most.append(max(df.rdd.mapPartitions(lambda own: [sum(1 for _ in own)]).collect()))
+        return real(df, *args)
+
+    monkeypatch.setattr(listed_table, "_write", write)
+    monkeypatch.setattr(listed_table, "TASK_ROWS", 200, raising=False)
+    report = listed_table.compact(spark, f"{scratch}/table", SCHEMA).collect()
+    assert {(r.records, r.files_before, r.files_after) for r in report} == {(200, 2, 1)} and len(report) == 40
+    assert most[0] <= 1000  # five days of 200 rows, where one task took all 8000
+
+
 @pytest.mark.parametrize("step", ["_write", "_commit", "mark"])
 def test_a_stopped_merge_changes_nothing_and_can_start_again(spark, table, monkeypatch, step):
     before = rows(spark, table)
